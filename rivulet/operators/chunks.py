@@ -23,24 +23,42 @@ def number_chunks(df: DataFrame, key: str, order_by: str, size: int = 10, **kw)
     return r.withColumn("chunk", F.expr(f"(_rn - 1) div {int(size)}").cast("long")).drop("_rn")
 
 
-def chunk_aggregate(df: DataFrame, key: str, order_by: str, aggs: list[Column],
-                    size: int = 10, **kw) -> DataFrame:
-    """Aggregate every complete chunk of ``size`` rows per key.
-
-    ``aggs`` are aggregate Columns (any built-in aggregate, such as
-    ``F.sum``); the result has ``key, chunk`` and the aggregates.
-    """
-    numbered = number_chunks(df, key, order_by, size, **kw)
+def complete_chunks(numbered: DataFrame, key: str, aggs: list[Column],
+                    size: int = 10) -> DataFrame:
+    """Aggregate each ``(key, chunk)`` of numbered rows, keeping full chunks."""
     return (numbered.groupBy(key, "chunk")
             .agg(F.count("*").alias("_n"), *aggs)
             .filter(F.col("_n") == size).drop("_n"))
 
 
+def sum_aggs(value: str) -> list[Column]:
+    return [F.sum(F.col(value).cast("long")).alias("sum")]
+
+
+def list_aggs(order_by: str, value: str) -> list[Column]:
+    return [F.sort_array(F.collect_list(F.struct(F.col(order_by), F.col(value))))
+            .alias("_items"), F.sum(F.col(value).cast("long")).alias("sum")]
+
+
+def list_finish(agg: DataFrame, key: str, value: str) -> DataFrame:
+    """Chunk items as ``values`` (array) and ``text`` (each value after a space)."""
+    values = F.transform(F.col("_items"), lambda s: s[value])
+    return agg.select(
+        key, "chunk", values.alias("values"),
+        F.array_join(F.transform(values, lambda v: F.concat(F.lit(" "), v.cast("string"))),
+                     "").alias("text"),
+        "sum")
+
+
+def reduce_aggs(value: str) -> list[Column]:
+    return [F.sum(F.col(value).cast("long")).alias("reduced"), F.count("*").alias("n")]
+
+
 def chunk_sum(df: DataFrame, key: str, order_by: str, value: str, size: int = 10,
               **kw) -> DataFrame:
     """Sum of each complete chunk (64 bits): ``key, chunk, sum``."""
-    return chunk_aggregate(df, key, order_by, [F.sum(F.col(value).cast("long")).alias("sum")],
-                           size, **kw)
+    return complete_chunks(number_chunks(df, key, order_by, size, **kw), key,
+                           sum_aggs(value), size)
 
 
 def chunk_list(df: DataFrame, key: str, order_by: str, value: str, size: int = 10,
@@ -49,22 +67,13 @@ def chunk_list(df: DataFrame, key: str, order_by: str, value: str, size: int = 1
 
     ``text`` is each value in decimal preceded by one space, concatenated.
     """
-    agg = chunk_aggregate(
-        df, key, order_by,
-        [F.sort_array(F.collect_list(F.struct(F.col(order_by), F.col(value)))).alias("_items"),
-         F.sum(F.col(value).cast("long")).alias("sum")], size, **kw)
-    values = F.transform(F.col("_items"), lambda s: s[value])
-    return agg.select(
-        key, "chunk", values.alias("values"),
-        F.array_join(F.transform(values, lambda v: F.concat(F.lit(" "), v.cast("string"))),
-                     "").alias("text"),
-        "sum")
+    agg = complete_chunks(number_chunks(df, key, order_by, size, **kw), key,
+                          list_aggs(order_by, value), size)
+    return list_finish(agg, key, value)
 
 
 def chunk_reduce(df: DataFrame, key: str, order_by: str, value: str, size: int = 10,
                  **kw) -> DataFrame:
     """Reducing state by addition, emitted per chunk: ``reduced`` and ``n``."""
-    return chunk_aggregate(
-        df, key, order_by,
-        [F.sum(F.col(value).cast("long")).alias("reduced"), F.count("*").alias("n")],
-        size, **kw)
+    return complete_chunks(number_chunks(df, key, order_by, size, **kw), key,
+                           reduce_aggs(value), size)

@@ -56,7 +56,12 @@ def _add_nullable(a: Column, b: Column) -> Column:
 
 
 class Agg:
-    """One running aggregate; ``name`` is its output column."""
+    """One running aggregate; ``name`` is its output column.
+
+    With ``exclusive`` the value covers the rows strictly before each row.
+    """
+
+    exclusive = False
 
     def __init__(self, name: str):
         self.name = name
@@ -148,6 +153,10 @@ class Min(Agg):
 
 
 class Max(Min):
+    def __init__(self, name: str, value: str | Column, exclusive: bool = False):
+        super().__init__(name, value)
+        self.exclusive = exclusive
+
     def bucket(self, order):
         return F.max(self.value)
 
@@ -250,7 +259,7 @@ def _names(key: str | Column | Sequence[str] | None) -> list[str]:
     return list(key)
 
 
-def running(df: DataFrame, key, order_by: str, aggs: Sequence[Agg],
+def running(df: DataFrame, key, order_by: str | Sequence[str], aggs: Sequence[Agg],
             bucket_width: int = DEFAULT_BUCKET_WIDTH,
             initial: DataFrame | None = None,
             with_state: bool = False):
@@ -258,15 +267,17 @@ def running(df: DataFrame, key, order_by: str, aggs: Sequence[Agg],
 
     ``key`` is a column name or list of names (``None`` for one global
     sequence); null keys form their own group. ``order_by`` is a numeric
-    column, unique within a key. ``initial`` is an optional per-key state
+    column, unique within a key, or a list of columns whose first is numeric
+    (buckets follow the first; arg-min and arg-max need a single column). ``initial`` is an optional per-key state
     table (key columns plus one column per aggregate, as returned with
     ``with_state=True``) that precedes every row. With ``with_state`` the
     result is ``(rows, state)`` where ``state`` holds each key's totals.
     """
     keys = _names(key)
-    order = F.col(order_by)
+    orders = [order_by] if isinstance(order_by, str) else list(order_by)
+    order = F.col(orders[0]) if len(orders) == 1 else F.struct(*orders)
     # Integer division keeps the bucket exact and monotone in the order.
-    rows = df.withColumn(_BUCKET, F.expr(f"`{order_by}` div {int(bucket_width)}").cast("long"))
+    rows = df.withColumn(_BUCKET, F.expr(f"`{orders[0]}` div {int(bucket_width)}").cast("long"))
 
     summaries = rows.groupBy(*keys, _BUCKET).agg(
         *[a.bucket(order).alias(a.name) for a in aggs])
@@ -287,14 +298,17 @@ def running(df: DataFrame, key, order_by: str, aggs: Sequence[Agg],
         cond = cond & F.col(k).eqNullSafe(F.col(pk[k]))
     joined = rows.join(prefix, cond, "left")
 
-    w_local = Window.partitionBy(*keys, _BUCKET).orderBy(order).rowsBetween(
+    w_local = Window.partitionBy(*keys, _BUCKET).orderBy(*orders).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    w_before = Window.partitionBy(*keys, _BUCKET).orderBy(*orders).rowsBetween(
+        Window.unboundedPreceding, -1)
     base = [F.col(c) for c in df.columns]
     # Each step in its own projection, so every window value is computed
     # once and referenced by name afterwards.
     local = joined.select(
         *base, *[F.col(f"_rv_p_{a.name}") for a in aggs],
-        *[a.local(order, w_local).alias(f"_rv_l_{a.name}") for a in aggs])
+        *[a.local(order, w_before if a.exclusive else w_local).alias(f"_rv_l_{a.name}")
+          for a in aggs])
     combined = local.select(
         *base, *[a.combine(F.col(f"_rv_p_{a.name}"), F.col(f"_rv_l_{a.name}")).alias(a.name)
                  for a in aggs])

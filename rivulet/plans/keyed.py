@@ -108,3 +108,5 @@ CHUNK_REDUCE_SQL = f"""
 SELECT key, chunk, CAST(sum(value) AS BIGINT) AS reduced, count(*) AS n FROM {_NUMBERED}
 GROUP BY key, chunk HAVING count(*) = 10
 """
+
+DEDUP_LINES_SQL = "SELECT DISTINCT ON (seq) seq, received_at, line FROM keyed_lines"

@@ -105,3 +105,13 @@ SELECT file, line_no, starts_with(line, 'N') AS starts_n,
        line || ' ' || CAST(line_no AS VARCHAR) AS labelled
 FROM {_CLEAN}
 """
+
+RUNNING_WORD_COUNT_SQL = f"""
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY word) AS running_count
+FROM {_WORDS}
+"""
+
+RUNNING_PREFIX_COUNT_SQL = f"""
+SELECT line, row_number() OVER (PARTITION BY line ORDER BY line) AS running_count
+FROM {_CLEAN} WHERE starts_with(line, 'N')
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import rolling as R
+from rivulet.sources.sinks import tuple_line
 from rivulet.sources.tables import read_table
 
 KEY = "month"
@@ -32,58 +33,160 @@ def project(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.lit(1).cast("int").alias("one")))
 
 
+# Each rolling job is a list of running aggregates plus a projection of the
+# result; the batch job and its stream form share both.
+
+def _first_labels(r: DataFrame) -> list:
+    return [F.col("first.category").alias("category"), F.col("first.product").alias("product")]
+
+
+def _average_aggs():
+    return [R.Sum("_s", F.col("profit").cast("long")), R.Count("_n")]
+
+
+def _average_finish(r):
+    return r.select("seq", "month", (F.col("_s").cast("double") / F.col("_n")).alias("avg_profit"))
+
+
+def _sum_aggs():
+    return [R.First("first", *LABELS), R.Sum("_sum", F.col("profit").cast("long"))]
+
+
+def _sum_finish(r):
+    return r.select("seq", "month", *_first_labels(r), F.col("_sum").alias("profit"))
+
+
+def _min_aggs():
+    return [R.First("first", *LABELS), R.Min("_ext", "profit")]
+
+
+def _max_aggs():
+    return [R.First("first", *LABELS), R.Max("_ext", "profit")]
+
+
+def _extreme_finish(r):
+    return r.select("seq", "month", *_first_labels(r), F.col("_ext").alias("profit"))
+
+
+def _min_by_aggs():
+    return [R.MinBy("_win", "profit", *LABELS)]
+
+
+def _max_by_aggs():
+    return [R.MaxBy("_win", "profit", *LABELS)]
+
+
+def _by_finish(r):
+    return r.select("seq", "month", F.col("_win.order").alias("winner_seq"),
+                    F.col("_win.category").alias("category"),
+                    F.col("_win.product").alias("product"),
+                    F.col("_win.value").alias("profit"))
+
+
+def _reduce_aggs():
+    return [R.First("first", *LABELS), R.Sum("profit_sum", F.col("profit").cast("long")),
+            R.Count("n")]
+
+
+def _reduce_finish(r):
+    return r.select("seq", "month", *_first_labels(r), "profit_sum", "n")
+
+
+def _fold_aggs():
+    return [R.Sum("profit_sum", F.col("profit").cast("long")), R.Count("n")]
+
+
+def _fold_finish(r):
+    return r.select("seq", "month", "category", "profit_sum", "n")
+
+
+def report_aggs() -> list[R.Agg]:
+    return [R.First("first", *LABELS), R.Sum("sum_profit", F.col("profit").cast("long")),
+            R.Min("min_profit", "profit"), R.MinBy("min_by", "profit", *LABELS),
+            R.Max("max_profit", "profit"), R.MaxBy("max_by", "profit", *LABELS)]
+
+
+def report_select(r: DataFrame) -> DataFrame:
+    return r.select("seq", "month",
+                    F.col("first.category").alias("first_category"),
+                    F.col("first.product").alias("first_product"),
+                    "sum_profit", "min_profit",
+                    F.col("min_by.product").alias("min_by_product"),
+                    "max_profit",
+                    F.col("max_by.product").alias("max_by_product"))
+
+
+def _count_trigger_aggs():
+    return [R.Count("n"), R.Sum("profit_sum", F.col("profit").cast("long")),
+            R.First("first", *LABELS)]
+
+
+def _count_trigger_finish(r):
+    return (r.filter(F.col("n") % TRIGGER_EVERY == 0)
+            .select("month", "n", "seq", *_first_labels(r), "profit_sum"))
+
+
+TRIGGER_EVERY = 5
+
+# name: (running aggregates, projection of the result)
+ROLLING = {
+    "running_average": (_average_aggs, _average_finish),
+    "rolling_sum": (_sum_aggs, _sum_finish),
+    "rolling_min": (_min_aggs, _extreme_finish),
+    "rolling_max": (_max_aggs, _extreme_finish),
+    "rolling_min_by": (_min_by_aggs, _by_finish),
+    "rolling_max_by": (_max_by_aggs, _by_finish),
+    "rolling_reduce": (_reduce_aggs, _reduce_finish),
+    "rolling_fold": (_fold_aggs, _fold_finish),
+    "rolling_report": (report_aggs, report_select),
+    "count_trigger": (_count_trigger_aggs, _count_trigger_finish),
+}
+
+
+def rolling(df: DataFrame, name: str, **kw) -> DataFrame:
+    """Run the rolling job ``name`` over (filtered) sale records ``df``."""
+    aggs, finish = ROLLING[name]
+    return finish(R.running(df, KEY, ORDER, aggs(), **kw))
+
+
 def running_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average profit per month so far, for every record."""
-    return R.running_average(sales(spark, data_dir).select("seq", "month", "profit"),
-                             KEY, ORDER, "profit", out="avg_profit"
-                             ).select("seq", "month", "avg_profit")
+    return rolling(sales(spark, data_dir), "running_average")
 
 
 def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running profit sum per month with the month's first labels."""
-    return R.rolling_sum(sales(spark, data_dir), KEY, ORDER, "profit", LABELS
-                         ).select("seq", "month", "category", "product", "profit")
+    return rolling(sales(spark, data_dir), "rolling_sum")
 
 
 def rolling_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running minimum profit per month with the month's first labels."""
-    return R.rolling_extreme(sales(spark, data_dir), KEY, ORDER, "profit", LABELS, "min"
-                             ).select("seq", "month", "category", "product", "profit")
+    return rolling(sales(spark, data_dir), "rolling_min")
 
 
 def rolling_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running maximum profit per month with the month's first labels."""
-    return R.rolling_extreme(sales(spark, data_dir), KEY, ORDER, "profit", LABELS, "max"
-                             ).select("seq", "month", "category", "product", "profit")
+    return rolling(sales(spark, data_dir), "rolling_max")
 
 
 def rolling_min_by(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per record, the month's record with the least profit so far."""
-    return R.rolling_arg_extreme(sales(spark, data_dir), KEY, ORDER, "profit", LABELS, "min"
-                                 ).select("seq", "month", "winner_seq", "category",
-                                          "product", "profit")
+    """Per record, the month's record with the least profit so far (earliest on ties)."""
+    return rolling(sales(spark, data_dir), "rolling_min_by")
 
 
 def rolling_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per record, the month's record with the greatest profit so far."""
-    return R.rolling_arg_extreme(sales(spark, data_dir), KEY, ORDER, "profit", LABELS, "max"
-                                 ).select("seq", "month", "winner_seq", "category",
-                                          "product", "profit")
+    """Per record, the month's record with the greatest profit so far (earliest on ties)."""
+    return rolling(sales(spark, data_dir), "rolling_max_by")
 
 
 def rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce seeded by the month's first record: adds profit and a count."""
-    r = R.running(sales(spark, data_dir), KEY, ORDER,
-                  [R.First("first", *LABELS), R.Sum("profit_sum", F.col("profit").cast("long")),
-                   R.Count("n")])
-    return r.select("seq", "month", "first.category", "first.product", "profit_sum", "n")
+    return rolling(sales(spark, data_dir), "rolling_reduce")
 
 
 def rolling_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold into the latest labels, a profit sum and a count."""
-    r = R.running(sales(spark, data_dir), KEY, ORDER,
-                  [R.Sum("profit_sum", F.col("profit").cast("long")), R.Count("n")])
-    return r.select("seq", "month", "category", "profit_sum", "n")
+    return rolling(sales(spark, data_dir), "rolling_fold")
 
 
 def key_by_expression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,30 +200,32 @@ def rolling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rolling aggregates of one record stream, computed together.
 
     One shuffle and one window serve all five (sum, min, min-by, max,
-    max-by); ``report_outputs`` splits the result into the five text outputs.
+    max-by); ``report_lines`` gives the five text outputs.
     """
-    return report_columns(sales(spark, data_dir))
+    return rolling(sales(spark, data_dir), "rolling_report")
 
 
-def report_columns(df: DataFrame, **kw) -> DataFrame:
-    r = R.running(df, KEY, ORDER, report_aggs(), **kw)
-    return report_select(r)
+def report_lines(r: DataFrame) -> dict[str, DataFrame]:
+    """The report's five text outputs from its running columns.
 
+    One ``(month,category,product,profit)`` line per record in each: the
+    sum, min and max outputs carry the month's first labels, the min-by
+    and max-by outputs the labels of the winning record.
+    """
+    first = [F.col("month"), F.col("first.category"), F.col("first.product")]
 
-def report_aggs() -> list[R.Agg]:
-    return [R.First("first", *LABELS), R.Sum("sum_profit", F.col("profit").cast("long")),
-            R.Min("min_profit", "profit"), R.MinBy("min_by", "profit", "product"),
-            R.Max("max_profit", "profit"), R.MaxBy("max_by", "profit", "product")]
+    def lines(*cols):
+        return r.select("seq", tuple_line(*cols).alias("line"))
 
-
-def report_select(r: DataFrame) -> DataFrame:
-    return r.select("seq", "month",
-                    F.col("first.category").alias("first_category"),
-                    F.col("first.product").alias("first_product"),
-                    "sum_profit", "min_profit",
-                    F.col("min_by.product").alias("min_by_product"),
-                    "max_profit",
-                    F.col("max_by.product").alias("max_by_product"))
+    return {
+        "sum": lines(*first, F.col("sum_profit")),
+        "min": lines(*first, F.col("min_profit")),
+        "min_by": lines(F.col("month"), F.col("min_by.category"), F.col("min_by.product"),
+                        F.col("min_by.value")),
+        "max": lines(*first, F.col("max_profit")),
+        "max_by": lines(F.col("month"), F.col("max_by.category"), F.col("max_by.product"),
+                        F.col("max_by.value")),
+    }
 
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +237,7 @@ def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fifth record of a month emits the cumulative sum and count."""
-    return R.count_trigger(sales(spark, data_dir), KEY, ORDER, "profit", LABELS, every=5
-                           ).select("month", "n", "seq", "category", "product", "profit_sum")
+    return rolling(sales(spark, data_dir), "count_trigger")
 
 
 def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,3 +343,9 @@ SELECT month, n, seq, category, product, profit_sum FROM (
   FROM {_USED} t WINDOW w AS ({_RUN}))
 WHERE n % 5 = 0
 """
+
+COUNT_TRIGGER_LINES_SQL = f"""
+SELECT '(' || month || ',' || coalesce(category, 'null') || ',' || coalesce(product, 'null')
+       || ',' || CAST(profit_sum AS VARCHAR) || ',' || CAST(n AS VARCHAR) || ')' AS line
+FROM ({COUNT_TRIGGER_SQL})
+"""
