@@ -65,6 +65,16 @@ def join_with(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.join_with(p, l, "id", build, how="left")
 
 
+def write_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the inner join as ``id name location`` lines and read them back."""
+    from rivulet.session import work_dir
+    from rivulet.sources.sinks import read_text_lines
+    from rivulet.sources.sinks import write_delimited as write
+    folder = work_dir(spark, "join-text")
+    write(join_inner(spark, data_dir), folder, ["id", "name", "location"], sep=" ")
+    return read_text_lines(spark, folder)
+
+
 def people_without_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """People whose id has no place at all (null ids are always listed)."""
     p, l = _sides(spark, data_dir)
@@ -102,6 +112,12 @@ SELECT p.id, p.name, CASE WHEN l.rid IS NULL THEN 'NULL' ELSE l.location END AS
 FROM people p LEFT JOIN (SELECT *, 1 AS rid FROM places) l ON p.id = l.id
 """
 
+WRITE_DELIMITED_SQL = """
+SELECT coalesce(CAST(p.id AS VARCHAR), '') || ' ' || coalesce(p.name, '') || ' '
+       || coalesce(l.location, '') AS line
+FROM people p JOIN places l ON p.id = l.id
+"""
+
 PEOPLE_WITHOUT_PLACE_SQL = """
 SELECT p.id, p.name FROM people p
 WHERE NOT EXISTS (SELECT 1 FROM places l WHERE l.id = p.id)

@@ -228,6 +228,16 @@ def report_lines(r: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def write_tuple_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rolling sums as ``(month,category,product,sum)`` lines, read back."""
+    from rivulet.session import work_dir
+    from rivulet.sources.sinks import read_text_lines
+    from rivulet.sources.sinks import write_tuple_text as write
+    folder = work_dir(spark, "rolling-sum-text")
+    write(rolling_sum(spark, data_dir), folder, ["month", "category", "product", "profit"])
+    return read_text_lines(spark, folder)
+
+
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total profit and record count per month (one final row per month)."""
     return (sales(spark, data_dir).groupBy("month")
@@ -330,6 +340,12 @@ SELECT seq, month, first_value(category) OVER w AS first_category,
 FROM {_USED} t WINDOW w AS ({_RUN})
 """
 
+WRITE_TUPLE_TEXT_SQL = f"""
+SELECT '(' || month || ',' || coalesce(category, 'null') || ',' || coalesce(product, 'null')
+       || ',' || CAST(profit AS VARCHAR) || ')' AS line
+FROM ({ROLLING_SUM_SQL})
+"""
+
 GROUP_SUM_SQL = f"""
 SELECT month, CAST(sum(CAST(profit AS BIGINT)) AS BIGINT) AS profit, count(*) AS n
 FROM {_USED} t GROUP BY month

@@ -419,3 +419,23 @@ def stream_iterate_until(spark: SparkSession, data_dir: str) -> DataFrame:
     job.run_to_end(stream_table(spark, data_dir, "seeds"), process)
     return read_batches(spark, job.output("results"),
                         "seed_id bigint, value bigint, steps int, finished boolean")
+
+
+# --- Text files landing in a folder -------------------------------------------
+
+
+def stream_lines_to_end(spark: SparkSession, folder: str, job_folder: str,
+                        partition_schema: str | None = None) -> DataFrame:
+    """Pick up the files now in ``folder`` and return every line committed so far.
+
+    The Parquet file sink commits each micro-batch through its own log in
+    the output folder, and the query checkpoint records which files were
+    taken, so starting again in ``job_folder`` adds only new files' lines.
+    """
+    from rivulet.sources.text import stream_lines
+    out = f"{job_folder}/lines"
+    (stream_lines(spark, folder, partition_schema=partition_schema)
+     .writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", f"{job_folder}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.parquet(out)
