@@ -69,3 +69,31 @@ def key_value_pair(line: str | Column) -> Column:
     v = strict_long(trim_blanks(parts.getItem(1)))
     ok = (F.size(parts) == 2) & k.isNotNull() & v.isNotNull()
     return F.when(ok, F.struct(k.alias("key"), v.alias("value")))
+
+
+def delimited_fields(line: str | Column, fields: list[tuple[str, int, str]],
+                     sep: str = ",", strict: bool = False) -> Column:
+    """Pick typed fields out of a delimited line by position.
+
+    ``fields`` lists ``(name, position, type)`` with 0-based positions, for
+    example ``[("id", 0, "int"), ("name", 1, "string")]``. The line is split
+    on the literal ``sep`` (trailing empty fields are kept). Leniently, a
+    missing field or a value that does not convert gives null; with
+    ``strict`` a bad value raises, as a hand-written parser would.
+    Returns a struct with the named fields.
+    """
+    parts = F.split(_c(line), _regex_literal(sep), -1)
+    cols = []
+    for name, pos, typ in fields:
+        if strict:
+            raw = parts.getItem(pos)
+            val = raw if typ == "string" else raw.cast(typ)
+        else:
+            raw = F.get(parts, pos)
+            val = raw if typ == "string" else raw.try_cast(typ)
+        cols.append(val.alias(name))
+    return F.struct(*cols)
+
+
+def _regex_literal(sep: str) -> str:
+    return "".join("\\" + ch if ch in r".[]{}()\*+?^$|" else ch for ch in sep)

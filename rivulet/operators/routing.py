@@ -43,3 +43,13 @@ def tagged(df: DataFrame, tags: Mapping[str, tuple[Column, list[Column]]]) -> Da
                for tag, (cond, cols) in tags.items()]
     keep = [c for c in df.columns]
     return df.select(*keep, F.inline(F.array_compact(F.array(*entries))))
+
+
+def drop_redeliveries(df: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` where repeated rows are copies of one delivery.
+
+    Repeats are rare, so combining map-side would shrink nothing; the rows
+    are hash-partitioned by ``key`` first and de-duplicated after the
+    shuffle, in parallel over all partitions.
+    """
+    return df.repartition(key).dropDuplicates([key])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.parse import key_value_pair
 from rivulet.operators import chunks as C
+from rivulet.operators.routing import drop_redeliveries
 from rivulet.sources.tables import read_table
 
 CHUNK = 10
@@ -28,7 +29,7 @@ def parse_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct ``seq`` (redeliveries removed)."""
-    return read_table(spark, data_dir, "keyed_lines").dropDuplicates(["seq"])
+    return drop_redeliveries(read_table(spark, data_dir, "keyed_lines"), "seq")
 
 
 def validated(df: DataFrame) -> DataFrame:
@@ -44,10 +45,24 @@ def keyed_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "received_at", "key", "value", "valid")
 
 
+def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries whose line does not parse, with their raw text."""
+    return (validated(deliveries(spark, data_dir)).filter(~F.col("valid"))
+            .select("seq", "received_at", F.col("line").alias("raw")))
+
+
 def valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid deliveries as ``seq, key, value``."""
-    return (validated(deliveries(spark, data_dir)).filter("valid")
-            .select("seq", "key", "value"))
+    """Valid deliveries as ``seq, key, value``.
+
+    Redeliveries are removed first; the raw line is about as wide as the
+    parsed pair, and parsing after the shuffle spreads it over all shuffle
+    partitions whatever the input's file layout.
+    """
+    kv = key_value_pair("line")
+    raw = read_table(spark, data_dir, "keyed_lines").select("seq", "line")
+    return (drop_redeliveries(raw, "seq")
+            .select("seq", kv.alias("kv")).filter(F.col("kv").isNotNull())
+            .select("seq", F.col("kv.key").alias("key"), F.col("kv.value").alias("value")))
 
 
 def chunk_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +125,5 @@ GROUP BY key, chunk HAVING count(*) = 10
 """
 
 DEDUP_LINES_SQL = "SELECT DISTINCT ON (seq) seq, received_at, line FROM keyed_lines"
+
+QUARANTINE_SQL = f"SELECT seq, received_at, line AS raw FROM {_DISTINCT} WHERE NOT valid"

@@ -39,6 +39,11 @@ def outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     })
 
 
+def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that are not a valid 32-bit integer (nulls included), with raw text."""
+    return outputs(spark, data_dir)["quarantine"]
+
+
 def odd_even_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid integer with its parity and canonical text."""
     p = parsed(spark, data_dir).filter(F.col("n").isNotNull())
@@ -72,3 +77,5 @@ FROM {_PARSED} WHERE n IS NOT NULL
 SPLIT_SELECT_SQL = f"""
 SELECT seq, n AS value, ['even'] AS labels FROM {_PARSED} WHERE n IS NOT NULL AND n % 2 = 0
 """
+
+QUARANTINE_SQL = f"SELECT seq, value AS raw FROM {_PARSED} WHERE n IS NULL"

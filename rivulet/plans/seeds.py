@@ -43,6 +43,11 @@ def iterate_until(spark: SparkSession, data_dir: str) -> DataFrame:
     return iterate_seeds(read_table(spark, data_dir, "seeds"))
 
 
+def round_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeds that hit the round limit without finishing, reported apart."""
+    return iterate_until(spark, data_dir).filter(~F.col("finished")).drop("finished")
+
+
 # --- Reference SQL -----------------------------------------------------------
 
 ITERATE_UNTIL_SQL = """
@@ -52,3 +57,8 @@ SELECT seed_id,
        value <= 10 AS finished
 FROM seeds WHERE value IS NOT NULL
 """
+
+ROUND_LIMIT_REPORT_SQL = """
+SELECT seed_id, value + 500 AS value, CAST(500 AS INTEGER) AS steps
+FROM seeds WHERE value IS NOT NULL AND value > 10
+"""

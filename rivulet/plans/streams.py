@@ -302,6 +302,26 @@ def stream_approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame
     return read_latest(spark, f"{job.state.folder}/target", "day date, distinct_keys double")
 
 
+def stream_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-value keyed state function on the keyed line stream.
+
+    The same function object as the batch job runs inside
+    ``applyInPandasWithState``; Spark's state store keeps each key's count,
+    buffered values and running sum across micro-batches and restarts.
+    """
+    from rivulet.functions.udf import keyed_state_stream
+    from rivulet.plans.udfs import TenValueChunks
+    job = BatchJob(spark, "stream-keyed-state")
+    out = job.output("chunks")
+    fn = TenValueChunks()
+    (keyed_state_stream(valid_keyed_stream(spark, data_dir).select("seq", "key", "value"),
+                        "key", "seq", fn)
+     .writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", job.checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(fn.output_schema).parquet(out)
+
+
 # --- Readings -----------------------------------------------------------------
 
 

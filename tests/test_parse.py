@@ -26,3 +26,19 @@ def test_key_value_lines(spark):
     assert got == [(7, 5), (7, -3), (None, None), (None, None), (None, None), (None, None),
                    (None, None), (None, None), (9223372036854775807, 1), (None, None),
                    (None, None), (None, None), (0, 0)]
+
+
+def test_delimited_fields_by_position(spark):
+    from rivulet.functions.parse import delimited_fields
+    # made-up sale lines in the reference's comma-separated shape
+    df = spark.createDataFrame([("01-06-2018,June,Category5,Bat,12",), ("02-06-2018,June,x",),
+                                ("03-06-2018,June,C,Tablet,notanumber",)], "line string")
+    spec = [("month", 1, "string"), ("category", 2, "string"), ("product", 3, "string"),
+            ("profit", 4, "int")]
+    got = [tuple(r) for r in df.select(delimited_fields("line", spec).alias("s"))
+           .select("s.*").collect()]
+    assert got == [("June", "Category5", "Bat", 12), ("June", "x", None, None),
+                   ("June", "C", "Tablet", None)]
+    pipes = spark.createDataFrame([("1|a",)], "line string")
+    assert pipes.select(delimited_fields("line", [("id", 0, "int")], sep="|")
+                        .alias("s")).first()["s"]["id"] == 1
