@@ -17,11 +17,12 @@ parallel prefix scan:
    aggregates (partial aggregation happens map-side before the shuffle).
 3. A window over the small summary table gives, per ``(key, bucket)``,
    the combined aggregate of all *earlier* buckets of the key.
-4. The summaries are joined back on ``(key, bucket)`` and a window per
-   ``(key, bucket)`` ordered by ``order_by`` finishes the running values.
+4. A window per ``(key, bucket)`` ordered by ``order_by`` computes the
+   running values within the bucket, and joining the summaries on
+   ``(key, bucket)`` adds the earlier buckets' share.
 
-The row side is shuffled once, by ``(key, bucket)``; the join and the final
-window reuse that partitioning. The summary table has one row per non-empty
+The row side is shuffled once, by ``(key, bucket)``; the join reuses that
+partitioning. The summary table has one row per non-empty
 ``(key, bucket)``; adaptive execution broadcasts it only when its measured
 size is under the broadcast threshold.
 
@@ -45,6 +46,7 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 1 << 20
 _MIN_LONG = -(1 << 63)
 _BUCKET = "_rv_bucket"
+_KEY = "_rv_key"
 
 
 def _col(c: str | Column) -> Column:
@@ -278,46 +280,50 @@ def running(df: DataFrame, key, order_by: str | Sequence[str], aggs: Sequence[Ag
     order = F.col(orders[0]) if len(orders) == 1 else F.struct(*orders)
     # Integer division keeps the bucket exact and monotone in the order.
     rows = df.withColumn(_BUCKET, F.expr(f"`{orders[0]}` div {int(bucket_width)}").cast("long"))
-
-    summaries = rows.groupBy(*keys, _BUCKET).agg(
-        *[a.bucket(order).alias(a.name) for a in aggs])
+    # The key travels as one struct column: structs with null fields compare
+    # equal in joins, so null keys group and join like any other key, and a
+    # plain equi-join on (key, bucket) can reuse the rows' partitioning.
+    if keys:
+        rows = rows.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+    part = [_KEY, _BUCKET] if keys else [_BUCKET]
+
+    summaries = rows.groupBy(*part).agg(*[a.bucket(order).alias(a.name) for a in aggs])
     if initial is not None:
+        key_struct = [F.struct(*[F.col(k) for k in keys]).alias(_KEY)] if keys else []
         summaries = summaries.unionByName(
-            initial.select(*keys, F.lit(_MIN_LONG).alias(_BUCKET),
+            initial.select(*key_struct, F.lit(_MIN_LONG).alias(_BUCKET),
                            *[F.col(a.name) for a in aggs]))
 
-    w_prev = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(
-        Window.unboundedPreceding, -1)
-    pk = {k: f"_rv_pk{i}" for i, k in enumerate(keys)}
+    prev_spec = Window.partitionBy(*part[:-1]) if keys else Window.partitionBy()
+    w_prev = prev_spec.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = summaries.select(
-        *[F.col(k).alias(pk[k]) for k in keys], F.col(_BUCKET).alias("_rv_pb"),
-        *[a.prefix(F.col(a.name), w_prev).alias(f"_rv_p_{a.name}") for a in aggs])
-
-    cond = F.col(_BUCKET) == F.col("_rv_pb")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(pk[k]))
-    joined = rows.join(prefix, cond, "left")
+        *part, *[a.prefix(F.col(a.name), w_prev).alias(f"_rv_p_{a.name}") for a in aggs])
 
-    w_local = Window.partitionBy(*keys, _BUCKET).orderBy(*orders).rowsBetween(
+    w_local = Window.partitionBy(*part).orderBy(*orders).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    w_before = Window.partitionBy(*keys, _BUCKET).orderBy(*orders).rowsBetween(
+    w_before = Window.partitionBy(*part).orderBy(*orders).rowsBetween(
         Window.unboundedPreceding, -1)
     base = [F.col(c) for c in df.columns]
-    # Each step in its own projection, so every window value is computed
-    # once and referenced by name afterwards.
-    local = joined.select(
-        *base, *[F.col(f"_rv_p_{a.name}") for a in aggs],
+    # Running values within each (key, bucket) first; the rows are shuffled
+    # once, by (key, bucket), and the join with the summaries keeps that
+    # partitioning. Each step is its own projection so every window value
+    # is computed once and referenced by name afterwards.
+    local = rows.select(
+        *base, *[F.col(c) for c in part],
         *[a.local(order, w_before if a.exclusive else w_local).alias(f"_rv_l_{a.name}")
           for a in aggs])
-    combined = local.select(
+    joined = local.join(prefix, part, "left")
+    combined = joined.select(
         *base, *[a.combine(F.col(f"_rv_p_{a.name}"), F.col(f"_rv_l_{a.name}")).alias(a.name)
                  for a in aggs])
     out = combined.select(*base, *[a.finish(F.col(a.name)).alias(a.name) for a in aggs])
 
     if not with_state:
         return out
-    state = summaries.groupBy(*keys).agg(
+    totals = summaries.groupBy(*part[:-1]).agg(
         *[a.total(F.col(a.name), F.col(_BUCKET)).alias(a.name) for a in aggs])
+    state = totals.select(*[F.col(f"{_KEY}.{k}").alias(k) for k in keys],
+                          *[F.col(a.name) for a in aggs])
     return out, state
 
 

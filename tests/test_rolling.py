@@ -94,9 +94,21 @@ def test_global_scan_without_key(spark):
                    for i in range(10)]
 
 
-def test_one_shuffle_of_the_rows(case):
-    plan = R.running(case, "key", "seq", [R.Sum("s", "v")])._jdf.queryExecution() \
-        .executedPlan().toString()
-    # The row side is shuffled once by (key, bucket); the summary side is small.
-    assert "hashpartitioning(key" in plan
-    assert "PythonUDF" not in plan and "ArrowEval" not in plan
+def test_one_shuffle_of_the_rows(spark, case):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        r = R.running(case, "key", "seq", [R.Sum("s", "v"), R.First("f", "label")])
+        plan = r._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Without a broadcast the summaries are merge-joined to the window output
+    # directly: the rows are exchanged once, by (key, bucket), and not again.
+    smj = next(i for i, line in enumerate(plan) if "SortMergeJoin" in line)
+    win = next(i for i in range(smj, len(plan)) if "Window" in plan[i])
+    assert win <= smj + 3
+    assert not any("Exchange" in line or "Sort " in line for line in plan[smj + 1:win])
+    row_side = [line for line in plan if "Exchange" in line or "Scan" in line]
+    assert sum("Exchange hashpartitioning(_rv_key" in line for line in row_side) >= 1
+    assert not any("PythonUDF" in line or "ArrowEval" in line for line in plan)
