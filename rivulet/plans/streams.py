@@ -29,7 +29,7 @@ from rivulet.plans import profit as P
 from rivulet.plans import readings as RD
 from rivulet.plans import seeds as SD
 from rivulet.sources.sinks import tuple_line
-from rivulet.sources.tables import SCHEMAS, stream_table
+from rivulet.sources.tables import DEFAULT_FILES_PER_TRIGGER, SCHEMAS, stream_table
 from rivulet.streaming.batches import (BatchJob, committed_versions, read_batches,
                                        read_latest, write_batch)
 from rivulet.streaming.keyed import chunk_process, running_process, with_arrival_id
@@ -40,7 +40,8 @@ MAX_LINES_PER_FILE = 100_000
 # --- Sale records -------------------------------------------------------------
 
 
-def sale_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def sale_stream(spark: SparkSession, data_dir: str,
+                max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Sale records with month and profit, as a stream."""
     return (stream_table(spark, data_dir, "profit_records", max_files)
             .filter(F.col("month").isNotNull() & F.col("profit").isNotNull())
@@ -201,7 +202,8 @@ def stream_prefix_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Keyed lines --------------------------------------------------------------
 
 
-def keyed_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def keyed_stream(spark: SparkSession, data_dir: str,
+                 max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Deliveries of the keyed line stream, redeliveries removed.
 
     ``dropDuplicates`` on a stream keeps every passed ``seq`` in the state
@@ -211,7 +213,7 @@ def keyed_stream(spark: SparkSession, data_dir: str, max_files: int | None = Non
 
 
 def valid_keyed_stream(spark: SparkSession, data_dir: str,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     kv = key_value_pair("line")
     return (keyed_stream(spark, data_dir, max_files)
             .select("seq", "received_at", kv.alias("kv"))
@@ -231,7 +233,7 @@ def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _chunk_stream(spark: SparkSession, data_dir: str, name: str, finish,
-                  folder: str | None = None, max_files: int | None = None,
+                  folder: str | None = None, max_files: int | None = DEFAULT_FILES_PER_TRIGGER,
                   trigger: dict | None = None) -> BatchJob:
     job = BatchJob(spark, name, folder)
     q = job.start(valid_keyed_stream(spark, data_dir, max_files),
@@ -325,7 +327,8 @@ def stream_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Readings -----------------------------------------------------------------
 
 
-def reading_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def reading_stream(spark: SparkSession, data_dir: str,
+                   max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     return (stream_table(spark, data_dir, "readings", max_files)
             .filter(F.col("value").isNotNull()))
 

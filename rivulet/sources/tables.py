@@ -64,14 +64,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+# Replaying a stored table takes it in one micro-batch by default: its part
+# files need not hold consecutive ranges of the order column, and the keyed
+# stream steps require each key's rows to arrive in order across batches.
+# Bound micro-batches only where files land in arrival order.
+DEFAULT_FILES_PER_TRIGGER = None
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Replayable stream over one table's Parquet files.
 
     The file source logs which files each micro-batch took, so a restarted
     query neither skips nor repeats input. A single-file table is streamed
     from its folder with a glob filter, since a stream cannot point at a
-    lone file. ``max_files_per_trigger`` bounds each micro-batch.
+    lone file. ``max_files_per_trigger`` bounds each micro-batch; use it
+    where files land in arrival order (each micro-batch's steps persist the
+    batch while they work on it, so bounded batches bound that cost).
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
