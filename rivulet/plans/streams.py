@@ -290,6 +290,12 @@ def chunk_sum_job(spark: SparkSession, data_dir: str, folder: str,
     return read_batches(spark, job.output("chunks"), CHUNK_SUM_SCHEMA)
 
 
+def utc_day(ts: str):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000))
+                                 .cast("int"))
+
+
 def stream_approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per receive day, a HyperLogLog++ estimate of distinct keys (1% rsd).
 
@@ -298,7 +304,7 @@ def stream_approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame
     """
     job = BatchJob(spark, "stream-approx-distinct-keys")
     per_day = (valid_keyed_stream(spark, data_dir)
-               .groupBy(F.to_date("received_at").alias("day"))
+               .groupBy(utc_day("received_at").alias("day"))
                .agg(F.approx_count_distinct("key", 0.01).cast("double").alias("distinct_keys")))
     job.run_to_end(per_day, upsert_process("target", ["day"]), output_mode="update")
     return read_latest(spark, f"{job.state.folder}/target", "day date, distinct_keys double")
