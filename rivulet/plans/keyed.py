@@ -86,7 +86,7 @@ def redeliveries_removed(spark: SparkSession, data_dir: str) -> int:
     return raw.agg((F.count("*") - F.count_distinct("seq")).alias("n")).first()["n"]
 
 
-# --- Reference SQL -----------------------------------------------------------
+# --- The same results stated as plain SQL -------------------------------------
 
 _FIELDS = """(SELECT seq, received_at, line,
         string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM keyed_lines)"""

@@ -86,7 +86,7 @@ def scalar_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(F.col("line"), F.lit(" "), F.col("line_no").cast("string")).alias("labelled"))
 
 
-# --- Reference SQL -----------------------------------------------------------
+# --- The same results stated as plain SQL -------------------------------------
 
 _CLEAN = ("(SELECT file, line_no, regexp_replace(line, '\\r$', '') AS line "
           "FROM name_lines)")

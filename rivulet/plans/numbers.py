@@ -60,7 +60,7 @@ def split_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.select_label(labelled, "even")
 
 
-# --- Reference SQL -----------------------------------------------------------
+# --- The same results stated as plain SQL -------------------------------------
 
 _PARSED = """(SELECT seq, value, CASE WHEN regexp_full_match(value, '[+-]?[0-9]+')
         THEN TRY_CAST(regexp_replace(value, '^\\+', '') AS INTEGER) END AS n

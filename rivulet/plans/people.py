@@ -81,7 +81,7 @@ def people_without_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.without_partner(p, l, "id")
 
 
-# --- Reference SQL -----------------------------------------------------------
+# --- The same results stated as plain SQL -------------------------------------
 
 JOIN_INNER_SQL = """
 SELECT p.id, p.name, l.location FROM people p JOIN places l ON p.id = l.id

@@ -263,7 +263,7 @@ def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("q")[2].alias("p99")))
 
 
-# --- Reference SQL: the same results stated as plain window queries --------
+# --- The same results stated as plain SQL window queries ---------------------
 
 _USED = "(SELECT * FROM profit_records WHERE month IS NOT NULL AND profit IS NOT NULL)"
 _RUN = "PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"

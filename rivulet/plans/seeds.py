@@ -48,7 +48,7 @@ def round_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return iterate_until(spark, data_dir).filter(~F.col("finished")).drop("finished")
 
 
-# --- Reference SQL -----------------------------------------------------------
+# --- The same results stated as plain SQL -------------------------------------
 
 ITERATE_UNTIL_SQL = """
 SELECT seed_id,

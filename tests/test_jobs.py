@@ -1,4 +1,4 @@
-"""Command-line jobs over made-up text inputs in the reference's line formats."""
+"""Command-line jobs over made-up headerless text inputs."""
 
 import os
 

@@ -30,7 +30,7 @@ def test_key_value_lines(spark):
 
 def test_delimited_fields_by_position(spark):
     from rivulet.functions.parse import delimited_fields
-    # made-up sale lines in the reference's comma-separated shape
+    # made-up comma-separated sale lines: date,month,category,product,profit
     df = spark.createDataFrame([("01-06-2018,June,Category5,Bat,12",), ("02-06-2018,June,x",),
                                 ("03-06-2018,June,C,Tablet,notanumber",)], "line string")
     spec = [("month", 1, "string"), ("category", 2, "string"), ("product", 3, "string"),
