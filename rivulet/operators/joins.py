@@ -6,9 +6,10 @@ strategy. The hinted forms make the choice explicit:
 * ``strategy="merge"`` shuffles both sides by the key and merges sorted
   runs (sort-merge join) - the form that scales when both sides are large.
 * ``strategy="broadcast"`` sends the *first* input to every task. It is
-  applied only after the first input's estimated size is checked against
-  ``max_broadcast_bytes``; over the limit the join falls back to sort-merge
-  and returns the same rows.
+  applied only after the first input is proven to hold at most
+  ``max_broadcast_rows`` rows (a count that stops one row past the bound);
+  over the bound the join falls back to sort-merge and returns the same
+  rows.
 
 The fill value for a missing side is applied by testing a marker column of
 the side, never the value itself, so a matched row whose field is null stays
@@ -22,21 +23,22 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Rows a broadcast side may hold; with narrow rows (an id and a name) this
+# keeps the broadcast table to a few hundred megabytes.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-def estimated_size(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame's optimized plan, in bytes."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(str(stats.sizeInBytes()))
+def at_most(df: DataFrame, rows: int) -> bool:
+    """Whether ``df`` has at most ``rows`` rows; reads no more than ``rows + 1``."""
+    return df.limit(rows + 1).count() <= rows
 
 
 def _hinted(left: DataFrame, right: DataFrame, strategy: str | None,
-            max_broadcast_bytes: int) -> tuple[DataFrame, DataFrame]:
+            max_broadcast_rows: int) -> tuple[DataFrame, DataFrame]:
     if strategy == "merge":
         return left.hint("merge"), right.hint("merge")
     if strategy == "broadcast":
-        if estimated_size(left) <= max_broadcast_bytes:
+        if at_most(left, max_broadcast_rows):
             return left.hint("broadcast"), right
         return left.hint("merge"), right.hint("merge")
     if strategy is not None:
@@ -47,7 +49,7 @@ def _hinted(left: DataFrame, right: DataFrame, strategy: str | None,
 def join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
          left_cols: list[str] | None = None, right_cols: list[str] | None = None,
          fill: str | None = None, strategy: str | None = None,
-         max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Join on ``key`` and return ``key`` plus the chosen columns of each side.
 
     ``how`` is ``inner``, ``left``, ``right`` or ``full``. The key comes from
@@ -58,7 +60,7 @@ def join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     right_cols = right_cols if right_cols is not None else [c for c in right.columns if c != key]
     lf = left.select(F.col(key).alias("_lk"), *left_cols, F.lit(True).alias("_lm"))
     rt = right.select(F.col(key).alias("_rk"), *right_cols, F.lit(True).alias("_rm"))
-    lf, rt = _hinted(lf, rt, strategy, max_broadcast_bytes)
+    lf, rt = _hinted(lf, rt, strategy, max_broadcast_rows)
     how_map = {"inner": "inner", "left": "left", "right": "right", "full": "full_outer"}
     j = lf.join(rt, F.col("_lk") == F.col("_rk"), how_map[how])
 

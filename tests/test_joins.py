@@ -74,25 +74,14 @@ def test_merge_hint_plans_sort_merge(sides):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
-def _stored(spark, df, folder):
-    df.write.parquet(folder)
-    return spark.read.parquet(folder)
-
-
-def test_broadcast_hint_sends_the_first_side(spark, sides, scratch):
-    # Stored tables carry a size estimate; in-memory rows have none.
-    p, l = (_stored(spark, d, f"{scratch}/{i}") for i, d in enumerate(sides))
+def test_broadcast_hint_sends_the_first_side(sides):
+    p, l = sides
     plan = _plan(J.join(p, l, "id", strategy="broadcast"))
     assert "BroadcastHashJoin" in plan and "BuildLeft" in plan
 
 
-def test_broadcast_needs_a_known_size(sides):
-    p, l = sides
-    assert "SortMergeJoin" in _plan(J.join(p, l, "id", strategy="broadcast"))
-
-
 def test_broadcast_falls_back_over_the_size_limit(sides):
     p, l = sides
-    df = J.join(p, l, "id", strategy="broadcast", max_broadcast_bytes=1)
+    df = J.join(p, l, "id", strategy="broadcast", max_broadcast_rows=4)
     assert "SortMergeJoin" in _plan(df)
     assert len(rows(df)) == 3
