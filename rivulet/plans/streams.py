@@ -127,15 +127,16 @@ def stream_count_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of every committed text part file of the count-trigger stream."""
     job = rolling_stream(spark, data_dir, "count_trigger", _count_trigger_lines)
-    return committed_text(spark, job.output("text_fired"))
+    return committed_text(spark, job.output("text"), "fired")
 
 
-def committed_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the committed batches of a text output folder."""
-    paths = [f"{folder}/batch_id={v}" for v in committed_versions(spark, folder)]
+def committed_text(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Lines of one text output in the committed batches of ``folder``."""
+    paths = [f"{folder}/batch_id={v}/output={output}"
+             for v in committed_versions(spark, folder)]
     if not paths:
         return spark.createDataFrame([], "line string")
-    return spark.read.option("lineSep", "\n").text(paths).withColumnRenamed("value", "line")
+    return spark.read.text(paths, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def stream_group_sum_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -16,11 +18,16 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
 
     UTC session time (event times are UTC instants), adaptive execution on
     (runtime coalescing, skew-join splitting and size-checked broadcast
-    conversion), Arrow for pandas exchange, and no web UI.
+    conversion), Arrow for pandas exchange, and no web UI. ``master`` is
+    left to ``spark-submit`` when the job was launched by it; a plain Python
+    process without a master runs locally on all cores.
     """
+    builder = SparkSession.builder
+    launched = "PYSPARK_GATEWAY_PORT" in os.environ or SparkContext._active_spark_context
+    if master or not launched:
+        builder = builder.master(master or "local[*]")
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

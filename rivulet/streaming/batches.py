@@ -76,10 +76,12 @@ class BatchState:
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
-                **options) -> None:
+                partition_by: list[str] | None = None, **options) -> None:
     """Write one batch's output; a re-run of the same batch replaces it."""
-    df.write.mode("overwrite").format(fmt).options(**options).save(
-        f"{folder}/{_VERSION}{batch_id}")
+    w = df.write.mode("overwrite").format(fmt).options(**options)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.save(f"{folder}/{_VERSION}{batch_id}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

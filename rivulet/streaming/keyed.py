@@ -32,8 +32,9 @@ def running_process(key, order_by: str, aggs: Sequence[Agg],
     ``prepare`` may derive the rows from the micro-batch (it runs once and
     is persisted for the batch); ``finish`` turns the rows with aggregate
     columns into the output written for the batch. ``texts`` may add text
-    outputs (``{name: DataFrame with a line column}``), each written as
-    UTF-8 part files per batch under ``text_<name>``.
+    outputs (``{name: DataFrame with a line column}``); they are written by
+    one job as UTF-8 part files per batch under ``text``, one
+    ``output=<name>`` folder each.
     """
 
     def process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
@@ -50,9 +51,13 @@ def running_process(key, order_by: str, aggs: Sequence[Agg],
                 opts = {"lineSep": "\n"}
                 if max_records_per_file:
                     opts["maxRecordsPerFile"] = max_records_per_file
-                for name, lines in texts(result).items():
-                    write_batch(lines.select("line"), job.output(f"text_{name}"), batch_id,
-                                fmt="text", **opts)
+                outputs = [lines.select(F.col("line").cast("string"), F.lit(name).alias("output"))
+                           for name, lines in texts(result).items()]
+                union = outputs[0]
+                for more in outputs[1:]:
+                    union = union.unionByName(more)
+                write_batch(union, job.output("text"), batch_id, fmt="text",
+                            partition_by=["output"], **opts)
             job.state.write("acc", batch_id, state)
         finally:
             if prepare:
