@@ -57,7 +57,7 @@ def _records(spark: SparkSession, path: str, fields, fmt: str | None,
     # One long order key: file rank in the high bits, line number below.
     files = parsed.select("file").distinct().withColumn(
         "_f", F.dense_rank().over(Window.orderBy("file")))
-    return (parsed.join(F.broadcast(files), "file")
+    return (parsed.join(files, "file")
             .select((F.col("_f").cast("long") * F.lit(1 << 40) + F.col("line_no")).alias("seq"),
                     "r.*"))
 
@@ -154,8 +154,7 @@ def validate_keyed(spark: SparkSession, args) -> None:
             .write.mode("overwrite").parquet(f"{args.output}/clean")
         checked.filter(F.col("key").isNull()).select("seq", "received_at", "line") \
             .write.mode("overwrite").parquet(f"{args.output}/quarantine")
-        total, distinct = raw.agg(F.count("*"), F.count_distinct("seq")).first()
-        print(f"redeliveries removed: {total - distinct}")
+        print(f"redeliveries removed: {raw.count() - checked.count()}")
     finally:
         checked.unpersist()
 

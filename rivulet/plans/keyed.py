@@ -82,8 +82,7 @@ def chunk_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redeliveries_removed(spark: SparkSession, data_dir: str) -> int:
     """How many redelivered rows the validation dropped."""
-    raw = read_table(spark, data_dir, "keyed_lines")
-    return raw.agg((F.count("*") - F.count_distinct("seq")).alias("n")).first()["n"]
+    return read_table(spark, data_dir, "keyed_lines").count() - deliveries(spark, data_dir).count()
 
 
 # --- The same results stated as plain SQL -------------------------------------
