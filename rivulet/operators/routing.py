@@ -48,8 +48,8 @@ def tagged(df: DataFrame, tags: Mapping[str, tuple[Column, list[Column]]]) -> Da
 def drop_redeliveries(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key`` where repeated rows are copies of one delivery.
 
-    Repeats are rare, so combining map-side would shrink nothing; the rows
-    are hash-partitioned by ``key`` first and de-duplicated after the
-    shuffle, in parallel over all partitions.
+    The de-duplication aggregates map-side before the shuffle, so even a
+    delivery repeated across a large share of the input reaches the shuffle
+    as one row per task, never as one hot group.
     """
-    return df.repartition(key).dropDuplicates([key])
+    return df.dropDuplicates([key])
