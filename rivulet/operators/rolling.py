@@ -264,7 +264,7 @@ def _names(key: str | Column | Sequence[str] | None) -> list[str]:
 def running(df: DataFrame, key, order_by: str | Sequence[str], aggs: Sequence[Agg],
             bucket_width: int = DEFAULT_BUCKET_WIDTH,
             initial: DataFrame | None = None,
-            with_state: bool = False):
+            with_state: bool = False, bucket: str | None = None):
     """Add one column per aggregate with its running value for every row.
 
     ``key`` is a column name or list of names (``None`` for one global
@@ -279,7 +279,9 @@ def running(df: DataFrame, key, order_by: str | Sequence[str], aggs: Sequence[Ag
     orders = [order_by] if isinstance(order_by, str) else list(order_by)
     order = F.col(orders[0]) if len(orders) == 1 else F.struct(*orders)
     # Integer division keeps the bucket exact and monotone in the order.
-    rows = df.withColumn(_BUCKET, F.expr(f"`{orders[0]}` div {int(bucket_width)}").cast("long"))
+    bucket_expr = (F.col(bucket).cast("long") if bucket is not None
+                   else F.expr(f"`{orders[0]}` div {int(bucket_width)}").cast("long"))
+    rows = df.withColumn(_BUCKET, bucket_expr)
     # The key travels as one struct column: structs with null fields compare
     # equal in joins, so null keys group and join like any other key, and a
     # plain equi-join on (key, bucket) can reuse the rows' partitioning.

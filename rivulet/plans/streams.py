@@ -402,7 +402,7 @@ def session_process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
         open_before = job.state.read("open", batch_id)
         if open_before is not None:
             kept = kept.unionByName(open_before)
-        merged = S.merge_intervals(kept, RD.GAP_MS, bucket_width=1 << 30).persist(
+        merged = S.merge_intervals(kept, RD.GAP_MS).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
             top = max_state.first()["_m"]
