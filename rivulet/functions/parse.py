@@ -6,7 +6,7 @@ generation; none raises on bad input, they return null instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A signed decimal integer: optional minus, ASCII digits only.
@@ -65,12 +65,44 @@ def key_value_pair(line: str | Column) -> Column:
     Lines that fail give a null struct.
     """
     parts = F.split(strip_cr(line), ",", -1)
-    k = strict_long(trim_blanks(parts.getItem(0)))
-    v = strict_long(trim_blanks(parts.getItem(1)))
+    k = strict_long(trim_blanks(F.get(parts, 0)))
+    v = strict_long(trim_blanks(F.get(parts, 1)))
     ok = (F.size(parts) == 2) & k.isNotNull() & v.isNotNull()
     return F.when(ok, F.struct(k.alias("key"), v.alias("value")))
 
 
+def with_key_value(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``key`` and ``value`` parsed from ``key,value`` lines (null if invalid).
+
+    Same rules as ``key_value_pair``, computed in stages - split once, trim
+    each field once, then test and convert - so no piece of the line is
+    parsed twice.
+    """
+    others = [F.col(c) for c in df.columns]
+    a = df.select(*others, F.split(strip_cr(line), ",", -1).alias("_kv_p"))
+    b = a.select(*others, (F.size("_kv_p") == 2).alias("_kv_two"),
+                 trim_blanks(F.get(F.col("_kv_p"), 0)).alias("_kv_f0"),
+                 trim_blanks(F.get(F.col("_kv_p"), 1)).alias("_kv_f1"))
+    c = b.select(*others, "_kv_two", strict_long("_kv_f0").alias("_kv_k"),
+                 strict_long("_kv_f1").alias("_kv_v"))
+    ok = F.col("_kv_two") & F.col("_kv_k").isNotNull() & F.col("_kv_v").isNotNull()
+    return c.select(*others, F.when(ok, F.col("_kv_k")).alias("key"),
+                    F.when(ok, F.col("_kv_v")).alias("value"))
+
+
+def valid_key_values(df: DataFrame, line: str = "line") -> DataFrame:
+    """Rows whose line parses, with ``key`` and ``value`` added.
+
+    Invalid rows are dropped by an ``inline`` of a one-element array rather
+    than a filter, which the optimizer would otherwise push below the staged
+    parse and evaluate twice.
+    """
+    parsed = with_key_value(df, line)
+    others = [c for c in parsed.columns if c not in ("key", "value")]
+    packed = F.when(F.col("key").isNotNull(), F.struct(*others, "key", "value"))
+    return parsed.select(F.inline(F.array_compact(F.array(packed))))
+
+
 def delimited_fields(line: str | Column, fields: list[tuple[str, int, str]],
                      sep: str = ",", strict: bool = False) -> Column:
     """Pick typed fields out of a delimited line by position.

@@ -141,14 +141,10 @@ def iterate(spark: SparkSession, args) -> None:
 
 
 def validate_keyed(spark: SparkSession, args) -> None:
-    from rivulet.functions.parse import key_value_pair
+    from rivulet.functions.parse import with_key_value
     from rivulet.sources.tables import SCHEMAS
     raw = spark.read.schema(SCHEMAS["keyed_lines"]).parquet(args.input)
-    kv = key_value_pair("line")
-    checked = (RT.drop_redeliveries(raw, "seq")
-               .select("seq", "received_at", "line", kv["key"].alias("key"),
-                       kv["value"].alias("value"))
-               .persist())
+    checked = with_key_value(RT.drop_redeliveries(raw, "seq")).persist()
     try:
         checked.filter(F.col("key").isNotNull()).select("seq", "received_at", "key", "value") \
             .write.mode("overwrite").parquet(f"{args.output}/clean")
@@ -166,17 +162,15 @@ def chunk_sums(spark: SparkSession, args) -> None:
     the same ``--output`` resumes from its checkpoint without losing or
     repeating output.
     """
-    from rivulet.functions.parse import key_value_pair
+    from rivulet.functions.parse import valid_key_values
     from rivulet.plans.streams import _chunk_sum_finish
     from rivulet.sources.tables import SCHEMAS
     from rivulet.streaming.batches import BatchJob
     from rivulet.streaming.keyed import chunk_process
-    kv = key_value_pair("line")
-    stream = (spark.readStream.schema(SCHEMAS["keyed_lines"])
-              .option("maxFilesPerTrigger", args.max_files).parquet(args.source)
-              .dropDuplicates(["seq"])
-              .select("seq", kv.alias("kv")).filter(F.col("kv").isNotNull())
-              .select("seq", "kv.key", "kv.value"))
+    stream = valid_key_values(
+        spark.readStream.schema(SCHEMAS["keyed_lines"])
+        .option("maxFilesPerTrigger", args.max_files).parquet(args.source)
+        .dropDuplicates(["seq"]).select("seq", "line")).select("seq", "key", "value")
     job = BatchJob(spark, "chunk-sums", args.output)
     q = job.start(stream, chunk_process("key", "seq", "value", 10, _chunk_sum_finish),
                   {"processingTime": args.interval})

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.parse import key_value_pair
+from rivulet.functions.parse import valid_key_values, with_key_value
 from rivulet.operators import chunks as C
 from rivulet.operators.routing import drop_redeliveries
 from rivulet.sources.tables import read_table
@@ -22,9 +22,8 @@ CHUNK = 10
 
 def parse_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row, redeliveries included: ``seq, key, value`` (null if invalid)."""
-    kv = key_value_pair("line")
-    return read_table(spark, data_dir, "keyed_lines").select(
-        "seq", kv["key"].alias("key"), kv["value"].alias("value"))
+    raw = read_table(spark, data_dir, "keyed_lines").select("seq", "line")
+    return with_key_value(raw).select("seq", "key", "value")
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +32,8 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated(df: DataFrame) -> DataFrame:
-    kv = key_value_pair("line")
-    return df.select("seq", "received_at", "line",
-                     kv["key"].alias("key"), kv["value"].alias("value"),
-                     kv.isNotNull().alias("valid"))
+    parsed = with_key_value(df.select("seq", "received_at", "line"))
+    return parsed.withColumn("valid", F.col("key").isNotNull())
 
 
 def keyed_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +55,8 @@ def valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed pair, and parsing after the shuffle spreads it over all shuffle
     partitions whatever the input's file layout.
     """
-    kv = key_value_pair("line")
     raw = read_table(spark, data_dir, "keyed_lines").select("seq", "line")
-    return (drop_redeliveries(raw, "seq")
-            .select("seq", kv.alias("kv")).filter(F.col("kv").isNotNull())
-            .select("seq", F.col("kv.key").alias("key"), F.col("kv.value").alias("value")))
+    return valid_key_values(drop_redeliveries(raw, "seq")).select("seq", "key", "value")
 
 
 def chunk_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.parse import key_value_pair, strip_cr
+from rivulet.functions.parse import strip_cr, valid_key_values
 from rivulet.functions.text import words
 from rivulet.operators import chunks as C
 from rivulet.operators import sessions as S
@@ -215,12 +215,8 @@ def keyed_stream(spark: SparkSession, data_dir: str,
 
 def valid_keyed_stream(spark: SparkSession, data_dir: str,
                        max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    kv = key_value_pair("line")
-    return (keyed_stream(spark, data_dir, max_files)
-            .select("seq", "received_at", kv.alias("kv"))
-            .filter(F.col("kv").isNotNull())
-            .select("seq", "received_at", F.col("kv.key").alias("key"),
-                    F.col("kv.value").alias("value")))
+    return valid_key_values(keyed_stream(spark, data_dir, max_files)
+                            .select("seq", "received_at", "line")).drop("line")
 
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,17 @@ def test_iterate_job(spark, scratch):
     assert lines_of(spark, f"{scratch}/out/finished") == sorted(
         f"(10,{10 - v})" for v in range(11))
     assert lines_of(spark, f"{scratch}/out/round_limit") == ["11,31,20"]
+
+
+def test_validate_keyed_job(spark, scratch, capsys):
+    # made-up raw deliveries: a redelivered row, a malformed line, a CR-ended line
+    rows = [(1, "7,5"), (2, "7,x"), (1, "7,5"), (3, " 42 ,-1\r")]
+    spark.createDataFrame([(s, None, line) for s, line in rows],
+                          "seq long, received_at timestamp, line string") \
+        .write.parquet(f"{scratch}/k.parquet")
+    run(spark, ["validate-keyed", "--input", f"{scratch}/k.parquet", "--output", f"{scratch}/out"])
+    clean = sorted((r.seq, r.key, r.value) for r in spark.read.parquet(f"{scratch}/out/clean")
+                   .collect())
+    assert clean == [(1, 7, 5), (3, 42, -1)]
+    assert [r.seq for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [2]
+    assert "redeliveries removed: 1" in capsys.readouterr().out
