@@ -74,3 +74,19 @@ def test_wall_clock_in_milliseconds(spark):
     before = int(time.time() * 1000)
     now = spark.range(1).select(F.unix_millis(F.current_timestamp())).first()[0]
     assert before - 5000 <= now <= int(time.time() * 1000) + 5000
+
+
+def test_stream_lines_sink_commits_once_across_restarts(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    for k in range(2):
+        spark.createDataFrame([(f"l{k}-{i}",) for i in range(5)], "line string") \
+            .coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema("line string").option("maxFilesPerTrigger", 1) \
+            .parquet(src)
+        K.stream_lines_sink(stream, out, ck, max_records_per_file=2).awaitTermination()
+    K.stream_lines_sink(spark.readStream.schema("line string").parquet(src), out, ck) \
+        .awaitTermination()
+    got = sorted(r.value for r in spark.read.text(out).collect())
+    assert got == sorted(f"l{k}-{i}" for k in range(2) for i in range(5))
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) >= 6
