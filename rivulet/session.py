@@ -12,23 +12,26 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "rivulet", extra: dict | None = None) -> SparkSession:
     """A session with the settings the operators assume.
 
     UTC session time (event times are UTC instants), adaptive execution on
     (runtime coalescing, skew-join splitting and size-checked broadcast
-    conversion), Arrow for pandas exchange, and no web UI. ``master`` is
-    left to ``spark-submit`` when the job was launched by it; a plain Python
-    process without a master runs locally on all cores.
+    conversion), Arrow for pandas exchange, and no web UI. The shuffle
+    partition count is Spark's own unless given (adaptive execution merges
+    small partitions; it never adds any, so do not set it low on a cluster).
+    ``master`` is left to ``spark-submit`` when the job was launched by it;
+    a plain Python process without a master runs locally on all cores.
     """
     builder = SparkSession.builder
     launched = "PYSPARK_GATEWAY_PORT" in os.environ or SparkContext._active_spark_context
     if master or not launched:
         builder = builder.master(master or "local[*]")
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
         builder.appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
