@@ -269,11 +269,15 @@ def running(df: DataFrame, key, order_by: str | Sequence[str], aggs: Sequence[Ag
 
     ``key`` is a column name or list of names (``None`` for one global
     sequence); null keys form their own group. ``order_by`` is a numeric
-    column, unique within a key, or a list of columns whose first is numeric
-    (buckets follow the first; arg-min and arg-max need a single column). ``initial`` is an optional per-key state
-    table (key columns plus one column per aggregate, as returned with
-    ``with_state=True``) that precedes every row. With ``with_state`` the
-    result is ``(rows, state)`` where ``state`` holds each key's totals.
+    column, unique within a key, or a list of columns whose first is
+    numeric (buckets follow the first; arg-min and arg-max need a single
+    column). ``initial`` is an optional per-key state table (key columns
+    plus one column per aggregate, as returned with ``with_state=True``)
+    that precedes every row. ``bucket`` names a long column to use as the
+    bucket instead of ``order div bucket_width``; it must never decrease
+    along the order (for example the partition id after
+    ``repartitionByRange`` on the order). With ``with_state`` the result
+    is ``(rows, state)`` where ``state`` holds each key's totals.
     """
     keys = _names(key)
     orders = [order_by] if isinstance(order_by, str) else list(order_by)
