@@ -451,17 +451,37 @@ def stream_iterate_until(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lines_to_end(spark: SparkSession, folder: str, job_folder: str,
-                        partition_schema: str | None = None) -> DataFrame:
+                        partition_schema: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Pick up the files now in ``folder`` and return every line committed so far.
 
-    The Parquet file sink commits each micro-batch through its own log in
-    the output folder, and the query checkpoint records which files were
-    taken, so starting again in ``job_folder`` adds only new files' lines.
+    The stream carries only the paths of newly landed files (the
+    ``binaryFile`` source does not read contents that are not selected);
+    each micro-batch reads its files with the split-aware batch reader, so
+    a large file is numbered by many tasks, and writes the lines under its
+    batch id. The query checkpoint records which files were taken, so
+    starting again in ``job_folder`` adds only new files' lines.
     """
-    from rivulet.sources.text import stream_lines
-    out = f"{job_folder}/lines"
-    (stream_lines(spark, folder, partition_schema=partition_schema)
-     .writeStream.format("parquet").option("path", out)
-     .option("checkpointLocation", f"{job_folder}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(out)
+    from rivulet.sources.text import read_lines_ordered
+    job = BatchJob(spark, "stream-lines", job_folder)
+    extra = [] if not partition_schema else [
+        f.strip().split()[0] for f in partition_schema.split(",")]
+
+    def process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
+        # The new files of this micro-batch: a bounded list of names.
+        paths = [r.path for r in batch.select("path").collect()]
+        if paths:
+            lines = read_lines_ordered(spark, paths, base_path=folder)
+            write_batch(lines.select("file", "line_no", "line", *extra),
+                        job.output("lines"), batch_id)
+
+    reader = (spark.readStream.format("binaryFile")
+              .schema("path string, modificationTime timestamp, length long, content binary")
+              .option("recursiveFileLookup", "true"))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    paths = reader.load(folder).select("path")
+    job.run_to_end(paths, process, persist=False)
+    schema = "file string, line_no bigint, line string" + (
+        f", {partition_schema}" if partition_schema else "")
+    return read_batches(spark, job.output("lines"), schema)

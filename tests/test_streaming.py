@@ -67,3 +67,25 @@ def test_rerun_batch_overwrites_its_output(spark, scratch):
     write_batch(df, f"{scratch}/out", 0)
     write_batch(df, f"{scratch}/out", 0)
     assert read_batches(spark, f"{scratch}/out", "id long").count() == 3
+
+
+def test_landing_lines_numbered_across_restarts_and_splits(spark, scratch):
+    import os
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    big = [f"n{i}" + ("\r" if i % 4 == 0 else "") for i in range(1, 3001)]
+    with open(f"{land}/a.txt", "w", newline="") as fh:
+        fh.write("\n".join(big) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        ST.stream_lines_to_end(spark, land, f"{scratch}/job")
+        with open(f"{land}/b.txt", "w", newline="") as fh:
+            fh.write("x\n\ny\n")
+        got = ST.stream_lines_to_end(spark, land, f"{scratch}/job")
+        again = ST.stream_lines_to_end(spark, land, f"{scratch}/job")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    lines = {(os.path.basename(r.file), r.line_no): r.line for r in got.collect()}
+    assert len(lines) == 3003 and got.count() == 3003 and again.count() == 3003
+    assert lines[("a.txt", 4)] == "n4" and lines[("a.txt", 3000)] == "n3000"
+    assert lines[("b.txt", 2)] == "" and lines[("b.txt", 3)] == "y"
