@@ -54,11 +54,20 @@ def committed_versions(spark: SparkSession, folder: str) -> list[int]:
 
 
 class BatchState:
-    """Versioned state tables of one job, one version per batch id."""
+    """Versioned state tables of one job, one version per batch id.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    When batch ``n`` writes its version, batch ``n - 1`` has been committed
+    (batches run one at a time), so only versions ``n - 1`` (the base of a
+    re-run of ``n``) and ``n`` can still be read; older versions that this
+    object wrote itself are removed then. Versions left by an earlier run of
+    the job are kept.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keep_history: bool = False):
         self.spark = spark
         self.folder = folder
+        self.keep_history = keep_history
+        self._written: dict[str, list[int]] = {}
 
     def read(self, name: str, batch_id: int) -> DataFrame | None:
         """The newest version of table ``name`` written before ``batch_id``."""
@@ -73,6 +82,15 @@ class BatchState:
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder}/{name}/{_VERSION}{batch_id}")
+        mine = self._written.setdefault(name, [])
+        if batch_id not in mine:
+            mine.append(batch_id)
+        if self.keep_history:
+            return
+        for old in [v for v in mine if v < batch_id - 1]:
+            path, fs = _fs(self.spark, f"{self.folder}/{name}/{_VERSION}{old}")
+            fs.delete(path, True)
+            mine.remove(old)
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",

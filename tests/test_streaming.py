@@ -89,3 +89,16 @@ def test_landing_lines_numbered_across_restarts_and_splits(spark, scratch):
     assert len(lines) == 3003 and got.count() == 3003 and again.count() == 3003
     assert lines[("a.txt", 4)] == "n4" and lines[("a.txt", 3000)] == "n3000"
     assert lines[("b.txt", 2)] == "" and lines[("b.txt", 3)] == "y"
+
+
+def test_old_state_versions_of_this_run_are_pruned(spark, scratch):
+    from rivulet.streaming.batches import BatchState, committed_versions
+    st = BatchState(spark, f"{scratch}/state")
+    for b in range(5):
+        st.write("acc", b, spark.range(b + 1))
+    assert committed_versions(spark, f"{scratch}/state/acc") == [3, 4]
+    assert st.read("acc", 4).count() == 4 and st.read("acc", 9).count() == 5
+    # a later run keeps what the earlier run left
+    st2 = BatchState(spark, f"{scratch}/state")
+    st2.write("acc", 5, spark.range(6))
+    assert committed_versions(spark, f"{scratch}/state/acc") == [3, 4, 5]
