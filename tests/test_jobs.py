@@ -75,3 +75,17 @@ def test_validate_keyed_job(spark, scratch, capsys):
     assert clean == [(1, 7, 5), (3, 42, -1)]
     assert [r.seq for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [2]
     assert "redeliveries removed: 1" in capsys.readouterr().out
+
+
+def test_running_average_job(spark, scratch):
+    # made-up sale lines across two files; file order then line order is arrival order
+    write(f"{scratch}/s/1.txt", "01-06-2018,June,C5,Bat,12\n02-06-2018,June,C4,Perfume,13\n")
+    write(f"{scratch}/s/2.txt", "03-06-2018,June,C1,Kite,11\n,July,C2,Tablet,\n")
+    run(spark, ["running-average", "--input", f"{scratch}/s", "--output", f"{scratch}/out"])
+    assert lines_of(spark, f"{scratch}/out") == ["(June,12.0)", "(June,12.0)", "(June,12.5)"]
+
+
+def test_prefix_line_count_job(spark, scratch):
+    write(f"{scratch}/in/a.txt", "Nora  Ben\nNora\nnora\n Nora\nNora\r\n")
+    run(spark, ["prefix-line-count", "--input", f"{scratch}/in", "--output", f"{scratch}/out"])
+    assert lines_of(spark, f"{scratch}/out") == ["Nora  Ben 1", "Nora 2"]
