@@ -102,3 +102,22 @@ def test_old_state_versions_of_this_run_are_pruned(spark, scratch):
     st2 = BatchState(spark, f"{scratch}/state")
     st2.write("acc", 5, spark.range(6))
     assert committed_versions(spark, f"{scratch}/state/acc") == [3, 4, 5]
+
+
+def test_report_outputs_once_across_a_restart(spark, scratch):
+    data = sales_rows(60)
+    aggs, finish = P.ROLLING["rolling_report"]
+    for part in range(2):
+        land(spark, f"{scratch}/src", data[part * 30:(part + 1) * 30], SALES, 1)
+        stream = (spark.readStream.schema(SALES).parquet(f"{scratch}/src")
+                  .filter("month is not null and profit is not null"))
+        BatchJob(spark, "t", f"{scratch}/job").run_to_end(
+            stream, running_process(P.KEY, P.ORDER, aggs(), finish, texts=P.report_lines))
+    job = BatchJob(spark, "t", f"{scratch}/job")
+    used = [r for r in data if r[1] is not None and r[4] is not None]
+    for name in ["sum", "min", "min_by", "max", "max_by"]:
+        got = ST.committed_text(spark, job.output("text"), name).count()
+        assert got == len(used)
+    batch = P.rolling(spark.createDataFrame(data, SALES)
+                      .filter("month is not null and profit is not null"), "rolling_report")
+    assert rows(read_batches(spark, job.output("rows"), batch.schema)) == rows(batch)
