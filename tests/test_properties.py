@@ -32,3 +32,24 @@ def test_running_scan_matches_a_loop(spark, rows, width):
                                    R.MaxBy("w", "v", "lab"), R.Count("n")], bucket_width=width)
     got = {x.seq: (x.s, x.m, x.f.lab, x.w.order if x.w else None, x.n) for x in r.collect()}
     assert got == expected(rows)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), st.integers(-30, 25)), min_size=1, max_size=25),
+       st.integers(1, 40))
+def test_iteration_matches_a_loop(spark, values, limit):
+    from rivulet.plans import seeds as SD
+
+    def loop(v):
+        steps = 0
+        for _ in range(limit):
+            if v != 10:
+                v, steps = v + 1, steps + 1
+            if v == 10:
+                return v, steps, True
+        return v, steps, False
+
+    df = spark.createDataFrame(list(enumerate(values)), "seed_id long, value long")
+    got = {r.seed_id: (r.value, r.steps, r.finished)
+           for r in SD.iterate_seeds(df, max_rounds=limit).collect()}
+    assert got == {i: loop(v) for i, v in enumerate(values) if v is not None}

@@ -60,3 +60,9 @@ def test_approx_distinct_is_close(spark):
     df = spark.range(20000).select((F.col("id") % 5000).cast("string").alias("w"))
     est = X.approx_distinct(df, "w", 0.01).first()[0]
     assert abs(est - 5000) / 5000 < 0.05
+
+
+def test_top_k_with_fewer_items(spark):
+    counts = spark.createDataFrame([("b", 1), ("a", 1)], "word string, count long")
+    assert [tuple(r) for r in X.top_k(counts, 20).orderBy("rank").collect()] == [
+        (1, "a", 1), (2, "b", 1)]
