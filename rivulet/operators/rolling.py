@@ -256,19 +256,38 @@ class MaxBy(MinBy):
 def _names(key: str | Column | Sequence[str] | None) -> list[str]:
     if key is None:
         return []
-    if isinstance(key, str):
+    if isinstance(key, (str, Column)):
         return [key]
     return list(key)
 
 
+def _key_names(key) -> list[Column]:
+    """The key columns a result keeps (expression keys are not kept)."""
+    return [F.col(k) for k in _names(key) if isinstance(k, str)]
+
+
+def _key_columns(df: DataFrame, key) -> tuple[DataFrame, list[str]]:
+    """Key column names, adding a column for each key given as an expression."""
+    names = []
+    for i, k in enumerate(_names(key)):
+        if isinstance(k, str):
+            names.append(k)
+        else:
+            name = f"_rv_k{i}"
+            df = df.withColumn(name, k)
+            names.append(name)
+    return df, names
+
+
 def running(df: DataFrame, key, order_by: str | Sequence[str], aggs: Sequence[Agg],
             bucket_width: int = DEFAULT_BUCKET_WIDTH,
             initial: DataFrame | None = None,
             with_state: bool = False, bucket: str | None = None):
     """Add one column per aggregate with its running value for every row.
 
-    ``key`` is a column name or list of names (``None`` for one global
-    sequence); null keys form their own group. ``order_by`` is a numeric
+    ``key`` is a column name, a Column expression (a key selector), or a
+    list of either (``None`` for one global sequence); null keys form their
+    own group. ``order_by`` is a numeric
     column, unique within a key, or a list of columns whose first is
     numeric (buckets follow the first; arg-min and arg-max need a single
     column). ``initial`` is an optional per-key state table (key columns
@@ -279,13 +298,14 @@ def running(df: DataFrame, key, order_by: str | Sequence[str], aggs: Sequence[Ag
     ``repartitionByRange`` on the order). With ``with_state`` the result
     is ``(rows, state)`` where ``state`` holds each key's totals.
     """
-    keys = _names(key)
+    base = [F.col(c) for c in df.columns]
+    keyed, keys = _key_columns(df, key)
     orders = [order_by] if isinstance(order_by, str) else list(order_by)
     order = F.col(orders[0]) if len(orders) == 1 else F.struct(*orders)
     # Integer division keeps the bucket exact and monotone in the order.
     bucket_expr = (F.col(bucket).cast("long") if bucket is not None
                    else F.expr(f"`{orders[0]}` div {int(bucket_width)}").cast("long"))
-    rows = df.withColumn(_BUCKET, bucket_expr)
+    rows = keyed.withColumn(_BUCKET, bucket_expr)
     # The key travels as one struct column: structs with null fields compare
     # equal in joins, so null keys group and join like any other key, and a
     # plain equi-join on (key, bucket) can reuse the rows' partitioning.
@@ -309,7 +329,6 @@ def running(df: DataFrame, key, order_by: str | Sequence[str], aggs: Sequence[Ag
         Window.unboundedPreceding, Window.currentRow)
     w_before = Window.partitionBy(*part).orderBy(*orders).rowsBetween(
         Window.unboundedPreceding, -1)
-    base = [F.col(c) for c in df.columns]
     # Running values within each (key, bucket) first; the rows are shuffled
     # once, by (key, bucket), and the join with the summaries keeps that
     # partitioning. Each step is its own projection so every window value
@@ -363,8 +382,7 @@ def rolling_arg_extreme(df: DataFrame, key, order_by: str, value: str,
     """
     agg = (MinBy if kind == "min" else MaxBy)("_win", value, *payload)
     r = running(df, key, order_by, [agg], **kw)
-    keys = _names(key)
-    return r.select(*[F.col(k) for k in keys], F.col(order_by),
+    return r.select(*_key_names(key), F.col(order_by),
                     F.col("_win.order").alias(f"winner_{order_by}"),
                     *[F.col("_win")[c].alias(c) for c in payload],
                     F.col("_win.value").alias(value))
@@ -388,6 +406,6 @@ def count_trigger(df: DataFrame, key, order_by: str, value: str, labels: Sequenc
     r = running(df, key, order_by, [Count("n"), Sum("_sum", F.col(value).cast("long")),
                                     First("_first", *labels)], **kw)
     return (r.filter(F.col("n") % every == 0)
-            .select(*[F.col(k) for k in _names(key)], F.col("n"), F.col(order_by),
+            .select(*_key_names(key), F.col("n"), F.col(order_by),
                     *[F.col("_first")[c].alias(c) for c in labels],
                     F.col("_sum").alias(f"{value}_sum")))

@@ -112,3 +112,11 @@ def test_one_shuffle_of_the_rows(spark, case):
     row_side = [line for line in plan if "Exchange" in line or "Scan" in line]
     assert sum("Exchange hashpartitioning(_rv_key" in line for line in row_side) >= 1
     assert not any("PythonUDF" in line or "ArrowEval" in line for line in plan)
+
+
+def test_key_selector_expression(spark):
+    df = spark.createDataFrame([(1, "June", 1), (2, "june ", 2), (3, "July", 4), (4, "JUNE", 8)],
+                               "seq long, month string, v int")
+    sel = R.running(df, F.upper(F.trim("month")), "seq", [R.Sum("s", "v")], bucket_width=2)
+    assert by_seq(sel, "seq", "s") == [(1, 1), (2, 3), (3, 4), (4, 11)]
+    assert sel.columns == ["seq", "month", "v", "s"]
