@@ -20,20 +20,27 @@ from pyspark.sql import functions as F
 from rivulet.session import checkpoint_root
 
 MAX_TRAINING_DOCS = 20_000  # labelled documents the model is fitted on
-MAX_WORDS = 8_192  # words that may carry weight: those whose documents differ most in label
+MAX_WORDS = 4_096  # words that may carry weight: those whose documents differ most in label
 MIN_DOCS = 3  # training documents a word must occur in
 STEPS = 300
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
+STEM = 4  # leading letters that count as a word of their own, for insults with many endings
 SCORED = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
 SCORED_ARROW = pa.struct({"score": pa.float64(), "sentences": pa.list_(
     pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()}))})
 
 
+def features(sentence: str) -> set[str]:
+    """The different words of a sentence and their first letters."""
+    words = set(WORD.findall(sentence.lower()))
+    return words | {w[:STEM] for w in words}
+
+
 @dataclass
 class Model:
-    """Log-odds of a sentence: ``bias`` plus the weights of its different known words."""
+    """Log-odds of a sentence: ``bias`` plus the weights of its known features."""
 
     bias: float
     weights: dict[str, float]
@@ -44,7 +51,7 @@ class Model:
         known, weights = self.weights.keys(), self.weights
         plain, hazard, spans = 0, 0.0, []
         for m in SENTENCE.finditer(text):
-            words = known & WORD.findall(m[0].lower())
+            words = known & features(m[0])
             if not words:
                 plain += 1
                 continue
@@ -75,7 +82,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return Model(-20.0, {})
-    words = sample.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    words = F.split(F.lower("text"), r"[^\p{L}]+")
+    words = F.concat(words, F.transform(words, lambda w: F.substring(w, 1, STEM)))
+    words = sample.select("toxic", F.explode(F.array_distinct(words)).alias("word"))
     rate = lambda kind: (F.sum((F.col("toxic") == kind).cast("int")) + 0.5) / (totals[kind] + 1)
     counted = (words.where("word != ''").groupBy("word")
                .agg(F.count("*").alias("n"), F.log(rate(1) / rate(0)).alias("lean"))
@@ -91,7 +100,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic",
         for texts in batches:
             rows = []
             for text in texts:
-                sentences = [sorted({index[w] for w in WORD.findall(s.lower()) if w in index})
+                sentences = [sorted(index[w] for w in features(s) if w in index)
                              for s in SENTENCE.findall(text.as_py() or "")]
                 rows.append({"n": len(sentences), "words": [s for s in sentences if s]})
             yield pa.array(rows, kind)
@@ -99,7 +108,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     rows = sample.select("toxic", featurize("text").alias("x")).select("toxic", "x.n", "x.words").toArrow().to_pylist()
     start = np.array([r.lean for r in sorted(found, key=lambda r: r.word)])
     bias, weights = fit([r["toxic"] for r in rows], [r["n"] for r in rows], [r["words"] for r in rows], start)
-    return Model(bias, {w: float(weights[i]) for w, i in index.items() if abs(weights[i]) > 1e-3})
+    return Model(bias, {w: float(weights[i]) for w, i in index.items() if abs(weights[i]) > 0.01})
 
 
 def fit(labels: list[int], sizes: list[int], words: list[list[list[int]]],
@@ -116,13 +125,14 @@ def fit(labels: list[int], sizes: list[int], words: list[list[list[int]]],
     sentences = [s for i in order for s in words[i]]
     sentence = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
     word = np.array([w for s in sentences for w in s], np.int64)
+    weight = np.where(y == 1, 1 / y.sum(), 1 / (1 - y).sum()) / 2  # both labels count alike
     x = np.concatenate([[-8.0], np.clip(start, 0, 4)])
     mean, square = np.zeros_like(x), np.zeros_like(x)
     for step in range(1, STEPS + 1):
         z = x[0] + np.bincount(sentence, x[1:][word], len(sentences))
         hazard = np.bincount(doc, np.logaddexp(0, z), len(y)) + plain * np.logaddexp(0, x[0]) + 1e-9
         # The loss is the hazard of a clean document, and -log(1 - exp(-hazard)) of a toxic one.
-        slope = np.where(y == 1, -1 / np.expm1(np.minimum(hazard, 500)), 1.0) / len(y)
+        slope = np.where(y == 1, -1 / np.expm1(np.minimum(hazard, 500)), 1.0) * weight
         each = slope[doc] / (1 + np.exp(-z))
         grad = np.concatenate([[each.sum() + (slope * plain).sum() / (1 + np.exp(-x[0]))],
                                np.bincount(word, each[sentence], len(start)) + 1e-5 * x[1:]])
