@@ -16,7 +16,6 @@ some 64-bit value is within one bit of both.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, combinations
@@ -32,13 +31,11 @@ from rivulet.session import checkpoint_root
 SEED = 42
 SAMPLE = 20_000  # fingerprints that parts and thresholds are chosen by; results do not depend on them
 CROWD = 64  # fingerprints of one probe value that are still compared pair by pair
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
     """64 majority bits over the hashes of all word shingles; zero without words."""
-    words = [w.encode() for w in WORD.findall((text or "").translate(LOWER))]
+    words = (text or "").encode().lower().split()  # of bytes: only A-Z change, only ASCII white space parts
     if not words:
         return 0
     joined = b" ".join(words)
@@ -163,10 +160,10 @@ def near_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
         held = prints.select("fp", value.alias("value"))
         reach = held.select("fp", F.explode(F.array(*map(F.lit, part.flips()))).alias("flip"))
         probes = reach.select(F.col("fp").alias("other"), F.col("fp").bitwiseAND(F.lit(part.mask))
-                              .bitwiseXOR("flip").alias("value"))
+                              .bitwiseXOR(F.col("flip")).alias("value"))
         thin = held.join(sizes.where(F.col("count").between(2 if part.threshold == 0 else 1, CROWD)).select("value"), "value")
         links.append(thin.join(probes, "value")
-                     .where((F.col("fp") < F.col("other")) & (F.bit_count(F.col("fp").bitwiseXOR("other")) <= distance))
+                     .where((F.col("fp") < F.col("other")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= distance))
                      .select(F.col("other").alias("a"), F.col("fp").alias("b")))
         crowded = sizes.where(F.col("count") > CROWD).select("value")
         links.append(_through_neighbours(probes.join(crowded, "value").select(F.col("other").alias("fp")).distinct(),
@@ -179,16 +176,12 @@ def near_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
 
 def _through_neighbours(prints: DataFrame, distance: int) -> DataFrame:
     """Link fingerprints to the least one that shares a value within one bit; no pairs are listed."""
-    if distance == 0:
-        return prints.select(F.col("fp").alias("a"), F.col("fp").alias("b")).where("false")
-    flips = [0, *(_signed(1 << b) for b in range(64))]
+    flips = [0, *(_signed(1 << b) for b in range(64))][:1 + 64 * (distance > 0)]
     near = prints.select("fp", F.explode(F.array(*map(F.lit, flips))).alias("flip"))
-    near = near.select("fp", "flip", F.col("fp").bitwiseXOR("flip").alias("value"))
-    if distance == 1:  # the shared value must then be one of the two
-        least = near.groupBy("value").agg(F.min("fp").alias("b"), F.max((F.col("flip") == 0).cast("int")).alias("real"))
-        links = least.where("real = 1").select(F.col("value").alias("a"), "b")
-        rest = near.where("flip != 0").join(prints.select(F.col("fp").alias("value")), "value")
-        return links.unionAll(rest.select(F.col("fp").alias("a"), F.col("value").alias("b"))).where("a > b")
+    near = near.select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("value"))
+    if distance < 2:  # then the shared value is one of the fingerprints themselves
+        links = near.join(prints.select(F.col("fp").alias("value")), "value")
+        return links.select(F.greatest("fp", "value").alias("a"), F.least("fp", "value").alias("b")).where("a > b")
     # At most 65 fingerprints are within one bit of a value.
     groups = near.groupBy("value").agg(F.collect_set("fp").alias("members")).where(F.size("members") > 1)
     return (groups.select(F.array_min("members").alias("b"), F.explode("members").alias("a"))
