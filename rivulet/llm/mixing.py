@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)  # of the sources by name, repeating
 DRIFTS = (-0.5, 0.0, 0.5)  # part of its mean weight that a source gains from the middle to the end of the run
 MOST_READS = 3
-SHARES = 4096  # parts that a source's documents are dealt into, so that no task holds a whole source
+SHARE_BITS = 12  # a source's documents are dealt into this power of 2 of parts, so that no task holds it all
 
 
 def count_words(text: Column) -> Column:
@@ -65,20 +65,19 @@ def mix(docs: DataFrame, size: Column | None = None, **how) -> DataFrame:
     texts without words take no room. ``how`` goes to :func:`source_targets`.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.struct("*").alias("row"), "source",
+    # A struct around the source makes null equal to null in groups and joins alike.
+    rows = docs.select(F.struct("*").alias("row"), F.struct("source").alias("key"),
                        (count_words(F.col("text")) if size is None else size).alias("size"))
     rows = rows.withColumn("order", F.xxhash64("row.doc_id", "size"))
-    rows = rows.withColumn("share", F.pmod("order", F.lit(SHARES)))
-    shares = rows.groupBy("source", "share").agg(F.sum("size").alias("words")).checkpoint()
-    targets = source_targets(shares.groupBy("source").agg(F.sum("words").alias("source_size")), **how)
-    in_source = Window.partitionBy("source").orderBy("share")
-    shares = (shares.withColumn("start", F.sum("words").over(in_source) - F.col("words"))
-              .join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
-              .select(F.col("source").alias("named"), F.col("share").alias("part"), "start", "source_size", "target", "drift"))
-    in_share = Window.partitionBy("source", "share").orderBy("order", "row.doc_id", "size").rowsBetween(
+    rows = rows.withColumn("share", F.shiftrightunsigned("order", 64 - SHARE_BITS))
+    shares = rows.groupBy("key", "share").agg(F.sum("size").alias("words")).checkpoint()
+    sizes = shares.groupBy("key").agg(F.sum("words").alias("source_size")).select("key.source", "source_size")
+    targets = source_targets(sizes, **how).withColumn("key", F.struct("source")).drop("source")
+    in_source = Window.partitionBy("key").orderBy("share")
+    shares = shares.withColumn("start", F.sum("words").over(in_source) - F.col("words")).join(targets, "key").drop("words")
+    in_share = Window.partitionBy("key", "share").orderBy("order", "row.doc_id", "size").rowsBetween(
         Window.unboundedPreceding, 0)
-    placed = rows.withColumn("within", F.sum("size").over(in_share) - F.col("size") / 2)
-    placed = placed.join(shares, F.col("source").eqNullSafe(F.col("named")) & (F.col("share") == F.col("part")))
+    placed = rows.withColumn("within", F.sum("size").over(in_share) - F.col("size") / 2).join(shares, ["key", "share"])
     reads = F.transform(F.sequence(F.lit(0), F.lit(how.get("most", MOST_READS) - 1)),
                         lambda n: (n * F.col("source_size") + F.col("start") + F.col("within")) / F.col("target"))
     # Demand at time t is t + drift * (t * t - t) of the target; this is its inverse.
@@ -102,6 +101,8 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, sorted by the position of its first use."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
     sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("words"))
+    checkpoint_root(spark)
+    sized = sized.checkpoint()  # three narrow columns, so the texts are read once
     return (mix(sized, F.col("words"))
             .select("row.doc_id", "size", "source_size", "target",
                     (F.col("size") * F.size("positions")).alias("taken"), "positions")
