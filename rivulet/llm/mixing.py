@@ -106,4 +106,4 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return (mix(sized, F.col("words"))
             .select("row.doc_id", "size", "source_size", "target",
                     (F.col("size") * F.size("positions")).alias("taken"), "positions")
-            .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last()))
+            .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id"))
