@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A signed decimal integer: optional minus, ASCII digits only.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+# A signed decimal integer: optional minus, ASCII digits only. \z, unlike $, takes no line end.
+SIGNED_DIGITS = r"\A-?[0-9]+\z"
 # An integer with an optional sign of either kind.
-SIGNED_OR_PLUS_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_OR_PLUS_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
 def _c(c: str | Column) -> Column:

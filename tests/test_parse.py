@@ -28,17 +28,25 @@ def test_key_value_lines(spark):
                    (None, None), (None, None), (0, 0)]
 
 
+def test_line_ends_are_no_part_of_a_number(spark):
+    from rivulet.functions.parse import strict_int, strict_long
+    df = spark.createDataFrame([("12\n",), ("12\r",), ("12\u2028",), ("12",)], "s string")
+    assert [tuple(r) for r in df.select(strict_int("s"), strict_long("s")).collect()] == [(None, None)] * 3 + [(12, 12)]
+    lines = spark.createDataFrame([("7\r,5",), ("7,5\r\r",), ("7,5\n",), ("7,5\r",)], "line string")
+    assert [r[0] for r in lines.select(key_value_pair("line")["key"]).collect()] == [None, None, None, 7]
+
+
 def test_delimited_fields_by_position(spark):
     from rivulet.functions.parse import delimited_fields
     # made-up comma-separated sale lines: date,month,category,product,profit
-    df = spark.createDataFrame([("01-06-2018,June,Category5,Bat,12",), ("02-06-2018,June,x",),
-                                ("03-06-2018,June,C,Tablet,notanumber",)], "line string")
+    df = spark.createDataFrame([("17-03-2021,March,Garden,Spade,230",), ("19-03-2021,March,x",),
+                                ("20-03-2021,March,Toys,Puzzle,notanumber",)], "line string")
     spec = [("month", 1, "string"), ("category", 2, "string"), ("product", 3, "string"),
             ("profit", 4, "int")]
     got = [tuple(r) for r in df.select(delimited_fields("line", spec).alias("s"))
            .select("s.*").collect()]
-    assert got == [("June", "Category5", "Bat", 12), ("June", "x", None, None),
-                   ("June", "C", "Tablet", None)]
+    assert got == [("March", "Garden", "Spade", 230), ("March", "x", None, None),
+                   ("March", "Toys", "Puzzle", None)]
     pipes = spark.createDataFrame([("1|a",)], "line string")
     assert pipes.select(delimited_fields("line", [("id", 0, "int")], sep="|")
                         .alias("s")).first()["s"]["id"] == 1
