@@ -6,9 +6,8 @@ strategy. The hinted forms make the choice explicit:
 * ``strategy="merge"`` shuffles both sides by the key and merges sorted
   runs (sort-merge join) - the form that scales when both sides are large.
 * ``strategy="broadcast"`` sends the *first* input to every task. It is
-  applied only after the first input is proven to hold at most
-  ``max_broadcast_rows`` rows (a count that stops one row past the bound);
-  over the bound the join falls back to sort-merge and returns the same
+  applied only after a parallel count has proven it to be at most
+  ``max_broadcast_bytes`` large; over the bound the join falls back to sort-merge and returns the same
   rows.
 
 The fill value for a missing side is applied by testing a marker column of
@@ -23,22 +22,24 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a broadcast side may hold; with narrow rows (an id and a name) this
-# keeps the broadcast table to a few hundred megabytes.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Size a broadcast side may have in each task's memory.
+MAX_BROADCAST_BYTES = 200_000_000
+BYTES_PER_ROW = 64  # of a row in a broadcast table, beside its text
 
 
-def at_most(df: DataFrame, rows: int) -> bool:
-    """Whether ``df`` has at most ``rows`` rows; reads no more than ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
+def size_in_memory(df: DataFrame) -> int:
+    """Bytes of ``df`` as a broadcast table: its text and a fixed part for each row."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    row = sum(texts, F.lit(BYTES_PER_ROW)).cast("long")
+    return df.agg(F.sum(row)).first()[0] or 0
 
 
 def _hinted(left: DataFrame, right: DataFrame, strategy: str | None,
-            max_broadcast_rows: int) -> tuple[DataFrame, DataFrame]:
+            max_broadcast_bytes: int) -> tuple[DataFrame, DataFrame]:
     if strategy == "merge":
         return left.hint("merge"), right.hint("merge")
     if strategy == "broadcast":
-        if at_most(left, max_broadcast_rows):
+        if size_in_memory(left) <= max_broadcast_bytes:
             return left.hint("broadcast"), right
         return left.hint("merge"), right.hint("merge")
     if strategy is not None:
@@ -49,7 +50,7 @@ def _hinted(left: DataFrame, right: DataFrame, strategy: str | None,
 def join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
          left_cols: list[str] | None = None, right_cols: list[str] | None = None,
          fill: str | None = None, strategy: str | None = None,
-         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+         max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Join on ``key`` and return ``key`` plus the chosen columns of each side.
 
     ``how`` is ``inner``, ``left``, ``right`` or ``full``. The key comes from
@@ -60,9 +61,15 @@ def join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     right_cols = right_cols if right_cols is not None else [c for c in right.columns if c != key]
     lf = left.select(F.col(key).alias("_lk"), *left_cols, F.lit(True).alias("_lm"))
     rt = right.select(F.col(key).alias("_rk"), *right_cols, F.lit(True).alias("_rm"))
-    lf, rt = _hinted(lf, rt, strategy, max_broadcast_rows)
+    lf, rt = _hinted(lf, rt, strategy, max_broadcast_bytes)
     how_map = {"inner": "inner", "left": "left", "right": "right", "full": "full_outer"}
-    j = lf.join(rt, F.col("_lk") == F.col("_rk"), how_map[how])
+    if how == "full":
+        # Rows without a key match nothing: they go around the join, not all to one task.
+        alone = (lf.where("_lk is null").unionByName(rt.where("_rk is null"), allowMissingColumns=True))
+        j = (lf.where("_lk is not null").join(rt.where("_rk is not null"), F.col("_lk") == F.col("_rk"), "full_outer")
+             .unionByName(alone))
+    else:
+        j = lf.join(rt, F.col("_lk") == F.col("_rk"), how_map[how])
 
     def side(cols: list[str], marker: str) -> list[Column]:
         if fill is None or how == "inner":

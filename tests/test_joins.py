@@ -82,6 +82,6 @@ def test_broadcast_hint_sends_the_first_side(sides):
 
 def test_broadcast_falls_back_over_the_size_limit(sides):
     p, l = sides
-    df = J.join(p, l, "id", strategy="broadcast", max_broadcast_rows=4)
+    df = J.join(p, l, "id", strategy="broadcast", max_broadcast_bytes=4 * 64)
     assert "SortMergeJoin" in _plan(df)
     assert len(rows(df)) == 3
