@@ -354,58 +354,9 @@ def running(df: DataFrame, key, order_by: str | Sequence[str], aggs: Sequence[Ag
 
 # --- Typical uses -----------------------------------------------------------
 
-def rolling_sum(df: DataFrame, key, order_by: str, value: str, labels: Sequence[str],
-                **kw) -> DataFrame:
-    """Running sum of ``value``; ``labels`` come from the key's first row."""
-    r = running(df, key, order_by, [Sum("_sum", value), First("_first", *labels)], **kw)
-    return r.select(*[F.col(c) for c in df.columns if c not in labels and c != value],
-                    *[F.col("_first")[c].alias(c) for c in labels],
-                    F.col("_sum").alias(value))
-
-
-def rolling_extreme(df: DataFrame, key, order_by: str, value: str, labels: Sequence[str],
-                    kind: str = "min", **kw) -> DataFrame:
-    """Running min or max of ``value``; ``labels`` come from the key's first row."""
-    agg = (Min if kind == "min" else Max)("_ext", value)
-    r = running(df, key, order_by, [agg, First("_first", *labels)], **kw)
-    return r.select(*[F.col(c) for c in df.columns if c not in labels and c != value],
-                    *[F.col("_first")[c].alias(c) for c in labels],
-                    F.col("_ext").alias(value))
-
-
-def rolling_arg_extreme(df: DataFrame, key, order_by: str, value: str,
-                        payload: Sequence[str], kind: str = "min", **kw) -> DataFrame:
-    """Per row, the key's row with the least (or greatest) ``value`` so far.
-
-    Ties go to the earliest row. Returns the row's own key and order
-    columns plus ``winner_<order_by>``, the winner's ``payload`` and value.
-    """
-    agg = (MinBy if kind == "min" else MaxBy)("_win", value, *payload)
-    r = running(df, key, order_by, [agg], **kw)
-    return r.select(*_key_names(key), F.col(order_by),
-                    F.col("_win.order").alias(f"winner_{order_by}"),
-                    *[F.col("_win")[c].alias(c) for c in payload],
-                    F.col("_win.value").alias(value))
-
-
 def running_average(df: DataFrame, key, order_by: str, value: str, out: str = "avg",
                     **kw) -> DataFrame:
     """Exact 64-bit running sum divided by the running count, as a double."""
     r = running(df, key, order_by, [Sum("_s", F.col(value).cast("long")), Count("_n", value)],
                 **kw)
     return r.withColumn(out, F.col("_s").cast("double") / F.col("_n")).drop("_s", "_n")
-
-
-def count_trigger(df: DataFrame, key, order_by: str, value: str, labels: Sequence[str],
-                  every: int = 5, **kw) -> DataFrame:
-    """Cumulative sum and count emitted at every ``every``-th row of a key.
-
-    A count trigger on a global window without purging: totals are never
-    reset, and rows after the last multiple of ``every`` emit nothing.
-    """
-    r = running(df, key, order_by, [Count("n"), Sum("_sum", F.col(value).cast("long")),
-                                    First("_first", *labels)], **kw)
-    return (r.filter(F.col("n") % every == 0)
-            .select(*_key_names(key), F.col("n"), F.col(order_by),
-                    *[F.col("_first")[c].alias(c) for c in labels],
-                    F.col("_sum").alias(f"{value}_sum")))

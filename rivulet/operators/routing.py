@@ -32,19 +32,6 @@ def select_label(df: DataFrame, name: str, labels: str = "labels") -> DataFrame:
     return df.filter(F.array_contains(F.col(labels), name))
 
 
-def tagged(df: DataFrame, tags: Mapping[str, tuple[Column, list[Column]]]) -> DataFrame:
-    """One row per (row, tag whose condition holds): ``tag`` plus that tag's columns.
-
-    The per-tag column lists must have the same names and types; a row can
-    carry any number of tags. The explosion is a built-in ``inline`` of an
-    array of structs, so no Python runs per row.
-    """
-    entries = [F.when(cond, F.struct(F.lit(tag).alias("tag"), *cols))
-               for tag, (cond, cols) in tags.items()]
-    keep = [c for c in df.columns]
-    return df.select(*keep, F.inline(F.array_compact(F.array(*entries))))
-
-
 def drop_redeliveries(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key`` where repeated rows are copies of one delivery.
 

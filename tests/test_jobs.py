@@ -36,14 +36,15 @@ def test_join_job_left_with_merge(spark, scratch):
 
 def test_rolling_report_job_follows_line_order(spark, scratch):
     # made-up sale lines: date,month,category,product,profit
-    write(f"{scratch}/s/1.txt", "01-06-2018,June,C5,Bat,10\n02-06-2018,June,C4,Perfume,10\n"
-                                "03-06-2018,July,C1,Kite,3\n04-06-2018,June,C2,Tablet,41\n")
+    write(f"{scratch}/s/1.txt", "28-02-2023,February,Garden,Rake,700\n01-03-2023,March,Toys,Kite,-4\n"
+                                "27-02-2023,February,Music,Drum,55\n")
+    write(f"{scratch}/s/2.txt", "02-03-2023,March,Books,Atlas,90\n")
     run(spark, ["rolling-report", "--input", f"{scratch}/s", "--output", f"{scratch}/out"])
-    assert lines_of(spark, f"{scratch}/out/sum") == ["(July,C1,Kite,3)", "(June,C5,Bat,10)",
-                                                     "(June,C5,Bat,20)", "(June,C5,Bat,61)"]
+    assert lines_of(spark, f"{scratch}/out/sum") == [
+        "(February,Garden,Rake,700)", "(February,Garden,Rake,755)", "(March,Toys,Kite,-4)", "(March,Toys,Kite,86)"]
     assert lines_of(spark, f"{scratch}/out/min_by") == [
-        "(July,C1,Kite,3)", "(June,C5,Bat,10)", "(June,C5,Bat,10)", "(June,C5,Bat,10)"]
-    assert "(June,C2,Tablet,41)" in lines_of(spark, f"{scratch}/out/max_by")
+        "(February,Garden,Rake,700)", "(February,Music,Drum,55)", "(March,Toys,Kite,-4)", "(March,Toys,Kite,-4)"]
+    assert "(March,Books,Atlas,90)" in lines_of(spark, f"{scratch}/out/max_by")
 
 
 def test_odd_even_job(spark, scratch):
@@ -79,10 +80,10 @@ def test_validate_keyed_job(spark, scratch, capsys):
 
 def test_running_average_job(spark, scratch):
     # made-up sale lines across two files; file order then line order is arrival order
-    write(f"{scratch}/s/1.txt", "01-06-2018,June,C5,Bat,12\n02-06-2018,June,C4,Perfume,13\n")
-    write(f"{scratch}/s/2.txt", "03-06-2018,June,C1,Kite,11\n,July,C2,Tablet,\n")
+    write(f"{scratch}/s/1.txt", "03-09-2024,September,Garden,Hoe,80\n,October,Music,Flute,\n")
+    write(f"{scratch}/s/2.txt", "02-09-2024,September,Toys,Yo-yo,41\n09-09-2024,September,Books,Diary,2\n")
     run(spark, ["running-average", "--input", f"{scratch}/s", "--output", f"{scratch}/out"])
-    assert lines_of(spark, f"{scratch}/out") == ["(June,12.0)", "(June,12.0)", "(June,12.5)"]
+    assert lines_of(spark, f"{scratch}/out") == ["(September,41.0)", "(September,60.5)", "(September,80.0)"]
 
 
 def test_prefix_line_count_job(spark, scratch):
