@@ -130,6 +130,8 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space; empty if there is none."""
     parser = Lines()
     parser.feed(html or "")
+    if parser.rawdata.startswith("<!--"):  # a comment that never ends is no text
+        parser.rawdata = ""
     parser.close()
     parser.cut()
     lines = [line for line in parser.lines if line.text and not line.element.dropped]

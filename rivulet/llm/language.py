@@ -22,7 +22,7 @@ MAX_DOCS = 2_000  # training documents of a language
 MAX_WORDS = 20_000  # most frequent words kept of a language
 MAX_GRAMS = 20_000  # most frequent n-grams kept of a language, for each length
 LONGEST = 5  # letters of the longest n-gram, word ends included
-REMEMBERED = 300_000  # unseen words a worker remembers; all are forgotten when full
+REMEMBERED = 150_000  # unseen words a worker remembers; all are forgotten when full
 UNKNOWN = "und"
 
 WORD = re.compile(r"[^\W\d_]+")

@@ -88,6 +88,7 @@ def plan_parts(sample: np.ndarray, total: int, distance: int) -> list[Part]:
     number of candidates, carried on from the pairs of the sample, plus the
     probes sent out.
     """
+    sample = sample if len(sample) else np.zeros(1, np.uint64)
     bits = np.unpackbits(sample.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(float)
     spread = bits.std(0)
     centred = (bits - bits.mean(0)) / np.where(spread > 0, spread, 1)

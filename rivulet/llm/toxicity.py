@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rivulet.session import checkpoint_root
 
-MAX_TRAINING_DOCS = 20_000  # labelled documents the model is fitted on
+MAX_TRAINING_DOCS = 12_000  # labelled documents the model is fitted on
 MAX_WORDS = 4_096  # words that may carry weight: those whose documents differ most in label
 MIN_DOCS = 3  # training documents a word must occur in
 STEPS = 300
@@ -78,7 +78,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
               .select("doc_id", F.col(label).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_docs))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").checkpoint()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").checkpoint()
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return Model(-20.0, {})
@@ -93,6 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     found = (counted.orderBy(F.desc(F.abs("lean") * F.sqrt("n")), "word").limit(MAX_WORDS)
              .select("word", "lean").collect())
     index = {r.word: i for i, r in enumerate(sorted(found, key=lambda r: r.word))}
+    known = frozenset(index)
 
     @F.arrow_udf("struct<n: int, words: array<array<int>>>")
     def featurize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -100,36 +101,34 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic",
         for texts in batches:
             rows = []
             for text in texts:
-                sentences = [sorted(index[w] for w in features(s) if w in index)
-                             for s in SENTENCE.findall(text.as_py() or "")]
+                sentences = [sorted(map(index.get, known & features(s))) for s in SENTENCE.findall(text.as_py() or "")]
                 rows.append({"n": len(sentences), "words": [s for s in sentences if s]})
             yield pa.array(rows, kind)
 
-    rows = sample.select("toxic", featurize("text").alias("x")).select("toxic", "x.n", "x.words").toArrow().to_pylist()
+    rows = (sample.select("doc_id", "toxic", featurize("text").alias("x")).select("doc_id", "toxic", "x.n", "x.words")
+            .toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("n", "ascending")]).combine_chunks())
     start = np.array([r.lean for r in sorted(found, key=lambda r: r.word)])
-    bias, weights = fit([r["toxic"] for r in rows], [r["n"] for r in rows], [r["words"] for r in rows], start)
+    bias, weights = fit(rows["toxic"].to_numpy(), rows["n"].to_numpy(), rows["words"].combine_chunks(), start)
     return Model(bias, {w: float(weights[i]) for w, i in index.items() if abs(weights[i]) > 0.01})
 
 
-def fit(labels: list[int], sizes: list[int], words: list[list[list[int]]],
-        start: np.ndarray) -> tuple[float, np.ndarray]:
+def fit(labels: np.ndarray, sizes: np.ndarray, words: pa.ListArray, start: np.ndarray) -> tuple[float, np.ndarray]:
     """Bias and word weights of least noisy-or log loss, by Adam from ``start``.
 
     ``words`` holds the word numbers of each document's sentences that have
     any; the rest of its ``sizes`` sentences have none.
     """
-    order = sorted(range(len(labels)), key=lambda i: (labels[i], sizes[i], words[i]))
-    y = np.array([labels[i] for i in order], float)
-    plain = np.array([sizes[i] - len(words[i]) for i in order], float)
-    doc = np.repeat(np.arange(len(order)), [len(words[i]) for i in order])
-    sentences = [s for i in order for s in words[i]]
-    sentence = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
-    word = np.array([w for s in sentences for w in s], np.int64)
+    lengths = lambda lists: lists.value_lengths().to_numpy(zero_copy_only=False)
+    y, sentences = labels.astype(float), words.flatten()
+    plain = sizes - lengths(words)
+    doc = np.repeat(np.arange(len(y)), lengths(words))
+    sentence = np.repeat(np.arange(len(sentences)), lengths(sentences))
+    word = sentences.flatten().to_numpy(zero_copy_only=False)
     weight = np.where(y == 1, 1 / y.sum(), 1 / (1 - y).sum()) / 2  # both labels count alike
     x = np.concatenate([[-8.0], np.clip(start, 0, 4)])
     mean, square = np.zeros_like(x), np.zeros_like(x)
     for step in range(1, STEPS + 1):
-        z = x[0] + np.bincount(sentence, x[1:][word], len(sentences))
+        z = x[0] + np.bincount(sentence, x[1:][word], len(doc))
         hazard = np.bincount(doc, np.logaddexp(0, z), len(y)) + plain * np.logaddexp(0, x[0]) + 1e-9
         # The loss is the hazard of a clean document, and -log(1 - exp(-hazard)) of a toxic one.
         slope = np.where(y == 1, -1 / np.expm1(np.minimum(hazard, 500)), 1.0) * weight

@@ -95,12 +95,13 @@ def _shrink(groups: DataFrame) -> DataFrame:
 
     Rates of groups are taken to follow a beta distribution around ``prior``.
     The variance of beta-binomial counts gives ``likeness``, the correlation of
-    two pages of a group, and so the number of pages that the prior is worth.
+    two pages of a group, and so the number of pages that the prior is worth
+    (one at least, so that a single page never decides).
     """
     prior, pages = F.col("prior"), F.col("pages")
     excess = pages * (F.col("bad") / pages - prior) ** 2 / (prior * (1 - prior)) - 1
     beyond, spare = groups.agg(F.sum(excess), F.sum(pages - 1)).first()
-    likeness = min(max((beyond or 0) / spare, 0.001), 0.999) if spare else 0.1
+    likeness = min(max((beyond or 0) / spare, 0.001), 0.5) if spare else 0.1
     worth = 1 / likeness - 1
     rate = (F.col("bad") + worth * prior) / (pages + worth)
     return groups.withColumn("rate", rate).withColumn(

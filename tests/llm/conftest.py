@@ -1,0 +1,21 @@
+import os
+import tempfile
+
+import pytest
+
+from rivulet.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = build_session(master="local[4]", shuffle_partitions=4, app_name="rivulet-tests",
+                            extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
+                                   "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+
+
+@pytest.fixture(scope="session")
+def vocabulary_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
