@@ -27,21 +27,6 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.word_count(lines(spark, data_dir).select("line"))
 
 
-def buffered_sink(spark: SparkSession, data_dir: str, threshold: int = 3) -> DataFrame:
-    """Word counts delivered to a receiver in deliveries of at most ``threshold``.
-
-    Deliveries are sent from the executors, tagged with a batch id; the
-    receiver keeps one copy per delivery id, so a re-run (a restart after a
-    failure) repeats ids rather than records. Returns the distinct records
-    the receiver holds.
-    """
-    from rivulet.session import work_dir
-    from rivulet.sources.sinks import FolderReceiver, deliver_in_batches
-    receiver = FolderReceiver(work_dir(spark, "receiver"))
-    deliver_in_batches(word_count(spark, data_dir), receiver, threshold, batch_id=0)
-    return receiver.received(spark, "word string, count bigint").distinct()
-
-
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word with its line and 0-based position in the line."""
     return X.tokenize(lines(spark, data_dir), out="token").select(

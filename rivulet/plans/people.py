@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import joins as J
+from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
 
 MISSING = "NULL"
@@ -20,6 +21,29 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "people"), read_table(spark, data_dir, "places")
 
 
+def person_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per id with every name and place known for it.
+
+    Rows without an id belong to nobody; they are written to a table of their
+    own in the work folder.
+    """
+    people, places = _sides(spark, data_dir)
+    entries = people.select("id", "name", F.lit(None).cast("string").alias("location")).unionByName(
+        places.select("id", F.lit(None).cast("string").alias("name"), "location"))
+    entries.where("id IS NULL").write.parquet(work_dir(spark, "entries-without-id"))
+    return (entries.where("id IS NOT NULL").groupBy("id")
+            .agg(F.sort_array(F.collect_set("name")).alias("names"),
+                 F.sort_array(F.collect_set("location")).alias("locations")))
+
+
+PERSON_DIRECTORY_SQL = """
+SELECT id, coalesce(list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)), []) AS names,
+       coalesce(list_sort(list(DISTINCT location) FILTER (WHERE location IS NOT NULL)), []) AS locations
+FROM (SELECT id, name, NULL::VARCHAR AS location FROM people UNION ALL SELECT id, NULL, location FROM places)
+WHERE id IS NOT NULL GROUP BY id
+"""
+
+
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     p, l = _sides(spark, data_dir)
     return J.join(p, l, "id", "inner")

@@ -29,7 +29,7 @@ from rivulet.plans import profit as P
 from rivulet.plans import readings as RD
 from rivulet.plans import seeds as SD
 from rivulet.sources.sinks import tuple_line
-from rivulet.sources.tables import DEFAULT_FILES_PER_TRIGGER, SCHEMAS, stream_table
+from rivulet.sources.tables import DEFAULT_FILES_PER_TRIGGER, SCHEMAS, read_table, stream_table
 from rivulet.streaming.batches import (BatchJob, committed_versions, read_batches,
                                        read_latest, write_batch)
 from rivulet.streaming.keyed import chunk_process, running_process, with_arrival_id
@@ -48,10 +48,11 @@ def sale_stream(spark: SparkSession, data_dir: str,
             .select("seq", "month", "category", "product", "profit"))
 
 
-def rolling_stream(spark: SparkSession, data_dir: str, name: str, texts=None) -> BatchJob:
-    """Run the rolling job ``name`` over the sale stream to the end of input."""
+def rolling_stream(spark: SparkSession, data_dir: str, name: str, texts=None,
+                   folder: str | None = None) -> BatchJob:
+    """Run the rolling job ``name`` over the sale stream to the end of input; in the same ``folder`` it resumes."""
     aggs, finish = P.ROLLING[name]
-    job = BatchJob(spark, f"stream-{name}")
+    job = BatchJob(spark, f"stream-{name}", folder)
     job.run_to_end(sale_stream(spark, data_dir),
                    running_process(P.KEY, P.ORDER, aggs(), finish, texts=texts,
                                    max_records_per_file=MAX_LINES_PER_FILE))
@@ -105,6 +106,40 @@ def stream_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, data_dir, job, "running_average")
 
 
+def totals_after(spark: SparkSession, history: DataFrame, live: DataFrame, folder: str | None = None) -> DataFrame:
+    """Running profit totals of the stream ``live``, carried on from those of ``history``.
+
+    History becomes the state before the first micro-batch and gives no rows.
+    Started again in the same ``folder``, the job goes on from its own state.
+    """
+    job = BatchJob(spark, "totals-from-history", folder)
+    aggs = P.ROLLING["rolling_fold"][0]()
+    if job.state.latest("acc") is None:
+        job.state.write("acc", -1, running(history, P.KEY, P.ORDER, aggs, with_state=True)[1])
+    average = (F.col("profit_sum").cast("double") / F.col("n")).alias("avg_profit")
+    job.run_to_end(live, running_process(P.KEY, P.ORDER, aggs,
+                                         lambda r: r.select("seq", "month", "profit_sum", "n", average)))
+    return read_batches(spark, job.output("rows"),
+                        "seq bigint, month string, profit_sum bigint, n bigint, avg_profit double")
+
+
+def stream_totals_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of the later half of the sale records as a stream, the earlier half being stored history."""
+    lo, hi = read_table(spark, data_dir, "profit_records").agg(F.min("seq"), F.max("seq")).first()
+    half = ((lo or 0) + (hi or 0)) // 2
+    return totals_after(spark, P.sales(spark, data_dir).where(F.col("seq") <= half),
+                        sale_stream(spark, data_dir).where(F.col("seq") > half))
+
+
+TOTALS_FROM_HISTORY_SQL = """
+SELECT seq, month, profit_sum, n, profit_sum::DOUBLE / n AS avg_profit
+FROM (SELECT seq, month, CAST(sum(profit::BIGINT) OVER w AS BIGINT) AS profit_sum, count(*) OVER w AS n
+      FROM profit_records WHERE month IS NOT NULL AND profit IS NOT NULL
+      WINDOW w AS (PARTITION BY month ORDER BY seq))
+WHERE seq > (SELECT (min(seq) + max(seq)) // 2 FROM profit_records)
+"""
+
+
 def stream_rolling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rolling aggregates from one read of the stream, five text sinks."""
     job = rolling_stream(spark, data_dir, "rolling_report", P.report_lines)

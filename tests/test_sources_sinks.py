@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from conftest import rows
 from rivulet.sources import sinks as K
 from rivulet.sources.text import read_lines, read_lines_ordered, sequence
@@ -45,18 +48,33 @@ def test_sequence_includes_both_ends(spark):
     assert [r.value for r in sequence(spark, 3, 6).collect()] == [3, 4, 5, 6]
 
 
-def test_deliveries_of_at_most_threshold(spark, scratch):
-    df = spark.createDataFrame([(f"w{i}", i) for i in range(7)], "word string, count long") \
-        .coalesce(1)
-    receiver = K.FolderReceiver(f"{scratch}/rx")
-    K.deliver_in_batches(df, receiver, 3, batch_id=5)
-    # a re-run of the same batch (as after a restart) repeats delivery ids, not records
-    K.deliver_in_batches(df, receiver, 3, batch_id=5)
-    files = sorted(f for f in os.listdir(f"{scratch}/rx") if f.endswith(".json"))
-    assert files == ["5-0-0.json", "5-0-1.json", "5-0-2.json"]
-    sizes = [sum(1 for _ in open(f"{scratch}/rx/{f}")) for f in files]
-    assert sizes == [3, 3, 1]
-    assert len(rows(receiver.received(spark, "word string, count long"))) == 7
+def test_deliveries_survive_a_failure_and_a_restart(spark, scratch):
+    from rivulet.streaming.batches import BatchJob
+    for group in range(3):
+        spark.range(group * 100, group * 100 + 100 + group).select(F.concat(F.lit("w"), "id").alias("word"), F.col("id").alias("n")) \
+            .write.mode("append").parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("word string, n long").option("maxFilesPerTrigger", 2).parquet(f"{scratch}/in")
+    job, receiver, calls = BatchJob(spark, "d", f"{scratch}/job"), K.TableReceiver(f"{scratch}/rx"), []
+
+    def fail_once(deliveries):
+        receiver(deliveries)
+        calls.append(1)
+        if len(calls) == 2:  # delivered, but the waiting records are not stored yet
+            raise RuntimeError("made-up failure")
+
+    with pytest.raises(Exception, match="made-up failure"):
+        job.run_to_end(stream, K.buffer_process("word", 3, fail_once))
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        again = BatchJob(spark, "d", f"{scratch}/job")
+        again.run_to_end(stream, K.buffer_process("word", 3, fail_once))
+        assert all(len(r.records) == 3 for r in spark.read.parquet(f"{scratch}/rx").collect())
+        K.flush(again, "word", receiver)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    sent = spark.read.parquet(f"{scratch}/rx")
+    assert sent.distinct().count() == sent.select("delivery").distinct().count() < sent.count()
+    assert rows(receiver.received(spark)) == rows(spark.read.parquet(f"{scratch}/in"))
 
 
 def test_console_sink_prints_a_stream(spark, scratch, capfd):
