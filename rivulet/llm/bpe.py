@@ -30,7 +30,7 @@ RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-REMEMBERED = 300_000  # runs kept per worker; all are forgotten when full
+REMEMBERED = 200_000  # runs kept per worker; all are forgotten when full
 TOGETHER = 2_000_000  # characters whose new runs are encoded together
 SHORT = 64  # bytes of the longest word that merges in step with others
 
