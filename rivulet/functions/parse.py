@@ -56,6 +56,16 @@ def canonical_text(n: str | Column) -> Column:
     return _c(n).cast("string")
 
 
+def plain_decimal(x: str | Column) -> Column:
+    """Shortest text of a double without an exponent, such as ``12.0`` or ``18136794.5``.
+
+    For magnitudes from 1e-18 to 1e20; others are null if they need an exponent.
+    """
+    short = _c(x).cast("string")
+    plain = F.regexp_replace(short.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(short.contains("E"), plain).otherwise(short)
+
+
 def key_value_pair(line: str | Column) -> Column:
     """Parse a ``key,value`` line into ``struct(key long, value long)``.
 

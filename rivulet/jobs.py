@@ -24,7 +24,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.parse import delimited_fields, strict_int
+from rivulet.functions.parse import delimited_fields, plain_decimal, strict_int
 from rivulet.operators import joins as J
 from rivulet.operators import rolling as R
 from rivulet.operators import routing as RT
@@ -102,7 +102,7 @@ def rolling_report(spark: SparkSession, args) -> None:
 
 def running_average(spark: SparkSession, args) -> None:
     r = R.running_average(_sales(spark, args), "month", "seq", "profit", out="avg")
-    K.write_tuple_text(r, args.output, ["month", "avg"])
+    K.write_tuple_text(r.withColumn("avg", plain_decimal("avg")), args.output, ["month", "avg"])
 
 
 def odd_even(spark: SparkSession, args) -> None:

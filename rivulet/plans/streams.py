@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.parse import strip_cr, valid_key_values
+from rivulet.functions.parse import plain_decimal, strip_cr, valid_key_values
 from rivulet.functions.text import words
 from rivulet.operators import chunks as C
 from rivulet.operators import sessions as S
@@ -100,7 +100,7 @@ def stream_rolling_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running average per month; also appended as ``(month,average)`` text lines."""
     def texts(r):
-        avg = (F.col("_s").cast("double") / F.col("_n"))
+        avg = plain_decimal(F.col("_s").cast("double") / F.col("_n"))
         return {"average": r.select(tuple_line(F.col("month"), avg).alias("line"))}
     job = rolling_stream(spark, data_dir, "running_average", texts)
     return _rows(spark, data_dir, job, "running_average")

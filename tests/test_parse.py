@@ -50,3 +50,10 @@ def test_delimited_fields_by_position(spark):
     pipes = spark.createDataFrame([("1|a",)], "line string")
     assert pipes.select(delimited_fields("line", [("id", 0, "int")], sep="|")
                         .alias("s")).first()["s"]["id"] == 1
+
+
+def test_plain_decimals(spark):
+    from rivulet.functions.parse import plain_decimal
+    df = spark.createDataFrame([(12.0,), (18136794.645833332,), (-3e10,), (0.00025,), (0.1,), (None,)], "x double")
+    assert [r[0] for r in df.select(plain_decimal("x")).collect()] == [
+        "12.0", "18136794.645833332", "-30000000000.0", "0.00025", "0.1", None]
