@@ -29,7 +29,7 @@ from rivulet.plans import profit as P
 from rivulet.plans import readings as RD
 from rivulet.plans import seeds as SD
 from rivulet.sources.sinks import tuple_line
-from rivulet.sources.tables import DEFAULT_FILES_PER_TRIGGER, SCHEMAS, read_table, stream_table
+from rivulet.sources.tables import SCHEMAS, read_table, replay_table, stream_table
 from rivulet.streaming.batches import (BatchJob, committed_versions, read_batches,
                                        read_latest, write_batch)
 from rivulet.streaming.keyed import chunk_process, running_process, with_arrival_id
@@ -40,20 +40,22 @@ MAX_LINES_PER_FILE = 100_000
 # --- Sale records -------------------------------------------------------------
 
 
-def sale_stream(spark: SparkSession, data_dir: str,
-                max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+def sale_stream(spark: SparkSession, data_dir: str, read=replay_table) -> DataFrame:
     """Sale records with month and profit, as a stream."""
-    return (stream_table(spark, data_dir, "profit_records", max_files)
+    return (read(spark, data_dir, "profit_records")
             .filter(F.col("month").isNotNull() & F.col("profit").isNotNull())
             .select("seq", "month", "category", "product", "profit"))
 
 
 def rolling_stream(spark: SparkSession, data_dir: str, name: str, texts=None,
                    folder: str | None = None) -> BatchJob:
-    """Run the rolling job ``name`` over the sale stream to the end of input; in the same ``folder`` it resumes."""
+    """Run the rolling job ``name`` over the sale records to the end of input.
+
+    Given a ``folder``, the job resumes there and takes the files that have landed in ``data_dir`` since.
+    """
     aggs, finish = P.ROLLING[name]
     job = BatchJob(spark, f"stream-{name}", folder)
-    job.run_to_end(sale_stream(spark, data_dir),
+    job.run_to_end(sale_stream(spark, data_dir, stream_table if folder else replay_table),
                    running_process(P.KEY, P.ORDER, aggs(), finish, texts=texts,
                                    max_records_per_file=MAX_LINES_PER_FILE))
     return job
@@ -206,7 +208,7 @@ def upsert_process(table: str, keys: list[str]):
 
 
 def _clean_name_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "name_lines").select(
+    return replay_table(spark, data_dir, "name_lines").select(
         "file", "line_no", strip_cr("line").alias("line"))
 
 
@@ -238,19 +240,17 @@ def stream_prefix_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Keyed lines --------------------------------------------------------------
 
 
-def keyed_stream(spark: SparkSession, data_dir: str,
-                 max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+def keyed_stream(spark: SparkSession, data_dir: str, read=replay_table) -> DataFrame:
     """Deliveries of the keyed line stream, redeliveries removed.
 
     ``dropDuplicates`` on a stream keeps every passed ``seq`` in the state
     store, so a copy is dropped however late it arrives.
     """
-    return stream_table(spark, data_dir, "keyed_lines", max_files).dropDuplicates(["seq"])
+    return read(spark, data_dir, "keyed_lines").dropDuplicates(["seq"])
 
 
-def valid_keyed_stream(spark: SparkSession, data_dir: str,
-                       max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    return valid_key_values(keyed_stream(spark, data_dir, max_files)
+def valid_keyed_stream(spark: SparkSession, data_dir: str, read=replay_table) -> DataFrame:
+    return valid_key_values(keyed_stream(spark, data_dir, read)
                             .select("seq", "received_at", "line")).drop("line")
 
 
@@ -265,13 +265,10 @@ def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _chunk_stream(spark: SparkSession, data_dir: str, name: str, finish,
-                  folder: str | None = None, max_files: int | None = DEFAULT_FILES_PER_TRIGGER,
-                  trigger: dict | None = None) -> BatchJob:
+                  folder: str | None = None) -> BatchJob:
     job = BatchJob(spark, name, folder)
-    q = job.start(valid_keyed_stream(spark, data_dir, max_files),
-                  chunk_process("key", "seq", "value", KL.CHUNK, finish),
-                  trigger or {"availableNow": True})
-    q.awaitTermination()
+    job.run_to_end(valid_keyed_stream(spark, data_dir, stream_table if folder else replay_table),
+                   chunk_process("key", "seq", "value", KL.CHUNK, finish))
     return job
 
 
@@ -309,16 +306,14 @@ def stream_chunk_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
                         "key bigint, chunk bigint, reduced bigint, n bigint")
 
 
-def chunk_sum_job(spark: SparkSession, data_dir: str, folder: str,
-                  max_files: int | None = None, trigger: dict | None = None) -> DataFrame:
+def chunk_sum_job(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The checkpointed chunk-sum job: (re)start it in ``folder`` and run it.
 
     Starting again in the same folder resumes from the query checkpoint and
     the last committed state version; committed batches are never redone.
     Returns everything committed so far.
     """
-    job = _chunk_stream(spark, data_dir, "stream-resume", _chunk_sum_finish, folder,
-                        max_files, trigger)
+    job = _chunk_stream(spark, data_dir, "stream-resume", _chunk_sum_finish, folder)
     return read_batches(spark, job.output("chunks"), CHUNK_SUM_SCHEMA)
 
 
@@ -332,10 +327,12 @@ def stream_approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame
     """Per receive day, a HyperLogLog++ estimate of distinct keys (1% rsd).
 
     The per-day sketches live in Spark's state store; each micro-batch
-    upserts the days it changed into the target table.
+    upserts the days it changed into the target table. Redelivered copies
+    cannot change a distinct count, so they stay in.
     """
     job = BatchJob(spark, "stream-approx-distinct-keys")
-    per_day = (valid_keyed_stream(spark, data_dir)
+    lines = replay_table(spark, data_dir, "keyed_lines")
+    per_day = (valid_key_values(lines.select("received_at", "line"))
                .groupBy(utc_day("received_at").alias("day"))
                .agg(F.approx_count_distinct("key", 0.01).cast("double").alias("distinct_keys")))
     job.run_to_end(per_day, upsert_process("target", ["day"]), output_mode="update")
@@ -365,10 +362,8 @@ def stream_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Readings -----------------------------------------------------------------
 
 
-def reading_stream(spark: SparkSession, data_dir: str,
-                   max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    return (stream_table(spark, data_dir, "readings", max_files)
-            .filter(F.col("value").isNotNull()))
+def reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay_table(spark, data_dir, "readings").filter(F.col("value").isNotNull())
 
 
 def _max_state(job: BatchJob, batch_id: int):
@@ -477,7 +472,7 @@ def stream_iterate_until(spark: SparkSession, data_dir: str) -> DataFrame:
         write_batch(SD.iterate_seeds(batch), job.output("results"), batch_id)
 
     job = BatchJob(spark, "stream-iterate-until")
-    job.run_to_end(stream_table(spark, data_dir, "seeds"), process)
+    job.run_to_end(replay_table(spark, data_dir, "seeds"), process)
     return read_batches(spark, job.output("results"),
                         "seed_id bigint, value bigint, steps int, finished boolean")
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rivulet.session import work_dir
+
 # Column layout of each input table.
 SCHEMAS: dict[str, T.StructType] = {
     "name_lines": T.StructType([
@@ -48,6 +50,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("ts_ms", T.LongType()),
         T.StructField("value", T.IntegerType()),
     ]),
+    "sensor_readings": T.StructType([
+        T.StructField("seq", T.LongType()),
+        T.StructField("sensor_id", T.LongType()),
+        T.StructField("ts_ms", T.LongType()),
+        T.StructField("value", T.IntegerType()),
+    ]),
     "seeds": T.StructType([
         T.StructField("seed_id", T.LongType()),
         T.StructField("value", T.LongType()),
@@ -64,15 +72,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-# Replaying a stored table takes it in one micro-batch by default: its part
-# files need not hold consecutive ranges of the order column, and the keyed
-# stream steps require each key's rows to arrive in order across batches.
-# Bound micro-batches only where files land in arrival order.
-DEFAULT_FILES_PER_TRIGGER = None
+# What a stored table is ordered by when it is replayed; the others have `seq`, their arrival position.
+ARRIVAL_ORDER = {"name_lines": ("file", "line_no"), "seeds": ("seed_id",)}
+ROWS_PER_FILE = 1 << 20
+FILES_PER_BATCH = 8
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Replayable stream over one table's Parquet files.
 
     The file source logs which files each micro-batch took, so a restarted
@@ -92,6 +99,41 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(path)
 
 
+def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table as a stream of bounded micro-batches, in arrival order.
+
+    A table that fits one micro-batch is streamed from where it lies. The files
+    of a larger one need not follow its order, so it is copied once, dealt by
+    range of the order into new files. The file source takes the oldest files
+    first; the copies get rising times, and each micro-batch then holds the
+    next ``FILES_PER_BATCH`` of them. A store that does not keep such times
+    (most object stores) would mix the ranges up: that is an error, and the
+    table must be landed part by part and read with ``stream_table``.
+    """
+    rows = read_table(spark, data_dir, name)
+    files = -(-rows.count() // ROWS_PER_FILE)
+    if files <= FILES_PER_BATCH:
+        return stream_table(spark, data_dir, name)
+    folder = work_dir(spark, f"replay-{name}")
+    path = table_path(folder, name)
+    rows.repartitionByRange(files, *ARRIVAL_ORDER.get(name, ("seq",))).write.parquet(path)
+    _date_by_name(spark, path)
+    return stream_table(spark, folder, name, FILES_PER_BATCH)
+
+
+def _date_by_name(spark: SparkSession, folder: str) -> None:
+    """Give the files of ``folder`` modification times that rise with their names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((f.getPath() for f in fs.listStatus(hpath) if f.getPath().getName().startswith("part-")),
+                   key=lambda path: path.getName())
+    first = max(fs.getFileStatus(f).getModificationTime() for f in files)
+    for i, file in enumerate(files):
+        fs.setTimes(file, first + 1000 * i, -1)
+        if fs.getFileStatus(file).getModificationTime() != first + 1000 * i:
+            raise RuntimeError(f"{folder} keeps no file times; land the table in parts instead")
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
