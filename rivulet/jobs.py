@@ -9,11 +9,16 @@
     python -m rivulet.jobs iterate --input seeds.parquet --output iterated/
     python -m rivulet.jobs validate-keyed --input keyed_lines.parquet --output checked/
     python -m rivulet.jobs chunk-sums --source landing/ --output sums/ --interval "1 second"
+    python -m rivulet.jobs follow-prefix-counts --input landing/ --output counts/
+    python -m rivulet.jobs follow-sessions --input landing/ --output sessions/
+    python -m rivulet.jobs follow-count-triggers --input landing/ --output totals/
 
 Text inputs are headerless lines; comma-separated records are parsed by
 position with explicit types. A path ending in ``.parquet`` (or a folder of
 Parquet files given with ``--format parquet``) is read as a table instead.
-Every output is a folder of UTF-8 part files written in parallel.
+Every output is a folder of UTF-8 part files written in parallel. The
+``follow-`` jobs take text files as they land until they are stopped; their
+lines are under ``out/text`` in the output folder, where they also resume.
 """
 
 from __future__ import annotations
@@ -29,7 +34,9 @@ from rivulet.operators import joins as J
 from rivulet.operators import rolling as R
 from rivulet.operators import routing as RT
 from rivulet.operators import text as X
+from rivulet.plans import text_jobs
 from rivulet.sources import sinks as K
+from rivulet.sources.tables import SCHEMAS
 from rivulet.sources.text import read_lines, read_lines_ordered
 
 SALE_FIELDS = [("date", 0, "string"), ("month", 1, "string"), ("category", 2, "string"),
@@ -48,7 +55,8 @@ def _records(spark: SparkSession, path: str, fields, fmt: str | None,
     line), which the order-sensitive jobs follow.
     """
     if _is_parquet(path, fmt):
-        return spark.read.parquet(path)
+        order = "seq long, " if ordered else ""
+        return spark.read.schema(order + ", ".join(f"{name} {kind}" for name, _, kind in fields)).parquet(path)
     lines = read_lines_ordered(spark, path) if ordered else read_lines(spark, path)
     parsed = lines.select(*([F.col("file"), F.col("line_no")] if ordered else []),
                           delimited_fields("line", fields).alias("r"))
@@ -107,7 +115,7 @@ def running_average(spark: SparkSession, args) -> None:
 
 def odd_even(spark: SparkSession, args) -> None:
     if _is_parquet(args.input, args.format):
-        raw = spark.read.parquet(args.input).select("seq", "value")
+        raw = spark.read.schema(SCHEMAS["number_lines"]).parquet(args.input)
     else:
         raw = read_lines_ordered(spark, args.input).select(
             F.col("line_no").alias("seq"), F.col("line").alias("value"))
@@ -130,7 +138,7 @@ def odd_even(spark: SparkSession, args) -> None:
 def iterate(spark: SparkSession, args) -> None:
     from rivulet.plans.seeds import iterate_seeds
     if _is_parquet(args.input, args.format):
-        seeds = spark.read.parquet(args.input)
+        seeds = spark.read.schema(SCHEMAS["seeds"]).parquet(args.input)
     else:
         seeds = spark.range(args.start, args.end + 1).select(
             F.col("id").alias("seed_id"), F.col("id").alias("value"))
@@ -142,7 +150,6 @@ def iterate(spark: SparkSession, args) -> None:
 
 def validate_keyed(spark: SparkSession, args) -> None:
     from rivulet.functions.parse import with_key_value
-    from rivulet.sources.tables import SCHEMAS
     raw = spark.read.schema(SCHEMAS["keyed_lines"]).parquet(args.input)
     checked = with_key_value(RT.drop_redeliveries(raw, "seq")).persist()
     try:
@@ -164,7 +171,6 @@ def chunk_sums(spark: SparkSession, args) -> None:
     """
     from rivulet.functions.parse import valid_key_values
     from rivulet.plans.streams import _chunk_sum_finish
-    from rivulet.sources.tables import SCHEMAS
     from rivulet.streaming.batches import BatchJob
     from rivulet.streaming.keyed import chunk_process
     stream = valid_key_values(
@@ -177,6 +183,18 @@ def chunk_sums(spark: SparkSession, args) -> None:
     q.awaitTermination()
 
 
+def follow_prefix_counts(spark: SparkSession, args) -> None:
+    text_jobs.prefix_counts(spark, args.input, args.output, args.interval, args.prefix)
+
+
+def follow_sessions(spark: SparkSession, args) -> None:
+    text_jobs.sessions(spark, args.input, args.output, args.interval, args.end)
+
+
+def follow_count_triggers(spark: SparkSession, args) -> None:
+    text_jobs.count_triggers(spark, args.input, args.output, args.interval)
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m rivulet.jobs", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -207,6 +225,11 @@ def _parser() -> argparse.ArgumentParser:
     add("chunk-sums", chunk_sums, (("--source",), {"required": True}),
         (("--output",), {"required": True}), (("--interval",), {"default": "1 second"}),
         (("--max-files",), {"type": int, "default": 1}))
+    follow = [*io, (("--interval",), {"default": "10 seconds"})]
+    add("follow-prefix-counts", follow_prefix_counts, *follow, (("--prefix",), {"default": "N"}))
+    add("follow-sessions", follow_sessions, *follow,
+        (("--end",), {"action": "store_true", "help": "no more input comes: take what is there, write open sessions, stop"}))
+    add("follow-count-triggers", follow_count_triggers, *follow)
     return p
 
 

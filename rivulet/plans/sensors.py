@@ -1,41 +1,26 @@
 """Streams of readings from many sensors: totals of sliding windows, and sessions that late rows can still join.
 
-Both follow one watermark over all sensors: before each row it is the greatest
-event time of the earlier rows minus 3.5 seconds. Windows and sessions are
-given out once it has passed their end.
+Both follow one watermark over all sensors; windows and sessions are given out
+once it has passed their end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.rolling import Max, running
 from rivulet.operators.sessions import event_time
-from rivulet.plans.readings import DELAY_MS, GAP_MS
+from rivulet.plans.readings import GAP_MS
 from rivulet.sources.tables import replay_table
-from rivulet.streaming.batches import BatchJob, read_batches, write_batch
+from rivulet.streaming.batches import BatchJob, write_batch
+from rivulet.streaming.sessions import INTERVAL, finished, session_process, with_watermark
 
 WINDOW_MS = 60_000
 SLIDE_MS = 10_000
 
 USED = "sensor_id IS NOT NULL AND value IS NOT NULL"
 WINDOW_STATE = "sensor_id bigint, start bigint, total bigint, n bigint, max_value int"
-SESSION_STATE = "sensor_id bigint, lo bigint, hi bigint, total bigint, n bigint"
-
-
-def _with_watermark(batch: DataFrame, batch_id: int, job: BatchJob) -> tuple[DataFrame, int | None]:
-    """Add the watermark before each row, ``w``; also return the one after the batch, which is kept as state."""
-    rows, top = running(batch.select("seq", "sensor_id", "ts_ms", "value"), None, "seq",
-                        [Max("w", "ts_ms", exclusive=True)], initial=job.state.read("max", batch_id), with_state=True)
-    job.state.write("max", batch_id, top)
-    greatest = job.state.read("max", batch_id + 1).first()
-    after = None if greatest is None or greatest["w"] is None else greatest["w"] - DELAY_MS
-    return rows.withColumn("w", F.col("w") - DELAY_MS), after
 
 
 def sliding_process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
@@ -44,7 +29,7 @@ def sliding_process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
     Rows are first combined per sensor, slide and number of windows that were
     closed to them, so a busy sensor sends a few rows per task.
     """
-    rows, after = _with_watermark(batch, batch_id, job)
+    rows, after = with_watermark(batch, batch_id, job)
     pane = F.col("ts_ms") - F.pmod("ts_ms", F.lit(SLIDE_MS))
     each = WINDOW_MS // SLIDE_MS
     # The window that ends first ends one slide after the pane's start.
@@ -70,69 +55,6 @@ def sliding_process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
     rows.unpersist()
 
 
-def join_sessions(rows: pd.DataFrame) -> Iterator[tuple]:
-    """Take one sensor's rows in order into its sessions; yields ``(lo, hi, total, n, late seq or None)``.
-
-    A row with a null ``w`` may be a session that an earlier micro-batch left
-    open; ``n`` rows of it are known.
-    """
-    sessions: list[list[int]] = []
-    for seq, lo, hi, total, n, w in rows.sort_values("seq")[["seq", "lo", "hi", "total", "n", "w"]].itertuples(index=False):
-        if w == w:  # there is a watermark
-            yield from ((*s, None) for s in sessions if w >= s[1] + GAP_MS - 1)
-            sessions = [s for s in sessions if w < s[1] + GAP_MS - 1]
-        near = [s for s in sessions if s[0] - GAP_MS <= lo <= s[1] + GAP_MS] if seq >= 0 else []
-        if not near and lo + GAP_MS - 1 <= w:
-            yield lo, hi, total, n, seq
-            continue
-        sessions = [s for s in sessions if s not in near]
-        near.append([lo, hi, total, n])
-        sessions.append([min(s[0] for s in near), max(s[1] for s in near), sum(s[2] for s in near), sum(s[3] for s in near)])
-    yield from ((*s, None) for s in sessions)
-
-
-def session_process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
-    """Take rows into their sensor's open sessions, set late ones aside and give out the sessions that close.
-
-    Whether a row joins depends on the rows before it, so they are taken one by
-    one. Wherever all earlier sessions of a sensor have closed, its rows start
-    afresh: those stretches are separate groups, and a busy sensor is spread
-    over tasks. A stretch is never longer than the micro-batch.
-    """
-    rows, after = _with_watermark(batch, batch_id, job)
-    points = rows.select("sensor_id", "seq", F.col("ts_ms").alias("lo"), F.col("ts_ms").alias("hi"),
-                         F.col("value").cast("long").alias("total"), F.lit(1).cast("long").alias("n"), "w")
-    before = job.state.read("open", batch_id)
-    if before is not None:  # ahead of all rows, each in a place of its own
-        points = points.unionByName(before.withColumn("seq", F.col("lo") - (1 << 62)).withColumn("w", F.lit(None).cast("long")))
-    points = running(points, "sensor_id", "seq", [Max("latest", "hi", exclusive=True)])
-    fresh = F.when(F.col("latest").isNull() | (F.col("w") >= F.col("latest") + GAP_MS - 1), F.col("seq"))
-    stretches = running(points.withColumn("fresh", fresh), "sensor_id", "seq", [Max("stretch", "fresh")])
-
-    def sessions_of(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        found = pd.DataFrame(list(join_sessions(group)), columns=["lo", "hi", "total", "n", "late"])
-        found.insert(0, "sensor_id", key[0])
-        return found.astype({"late": "Int64"})
-
-    found = (stretches.select("sensor_id", "stretch", "seq", "lo", "hi", "total", "n", "w")
-             .groupBy("sensor_id", "stretch").applyInPandas(sessions_of, f"{SESSION_STATE}, late bigint")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    late = found.where("late is not null")
-    write_batch(late.select(F.col("late").alias("seq"), "sensor_id", F.col("lo").alias("ts_ms"),
-                            F.col("total").cast("int").alias("value")), job.output("late"), batch_id)
-    sessions = found.where("late is null").drop("late")
-    done = F.coalesce(F.col("hi") + GAP_MS - 1 <= F.lit(after).cast("long"), F.lit(False))
-    write_batch(sessions.where(done), job.output("sessions"), batch_id)
-    job.state.write("open", batch_id, sessions.where(~done))
-    found.unpersist()
-
-
-def finished(job: BatchJob, name: str, schema: str) -> DataFrame:
-    """What the job gave out under ``name``, and what was still open at the end of its input."""
-    given, still_open = read_batches(job.spark, job.output(name), schema), job.state.latest("open")
-    return given if still_open is None else given.unionByName(still_open)
-
-
 def sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the total, number and greatest of the last minute's values, every ten seconds."""
     job = BatchJob(spark, "sensor-sliding-totals")
@@ -145,8 +67,8 @@ def sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the sum and number of values in each session, ended by ten seconds of silence."""
     job = BatchJob(spark, "keyed-session-sum")
-    job.run_to_end(replay_table(spark, data_dir, "sensor_readings").where(USED), session_process)
-    return finished(job, "sessions", SESSION_STATE).select(
+    job.run_to_end(replay_table(spark, data_dir, "sensor_readings").where(USED), session_process(["sensor_id"]))
+    return finished(job, "sessions", f"sensor_id bigint, {INTERVAL}").select(
         "sensor_id", event_time("lo").alias("session_start"), event_time(F.col("hi") + GAP_MS).alias("session_end"),
         "total", "n")
 

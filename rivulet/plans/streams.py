@@ -15,7 +15,6 @@ own state store.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +29,10 @@ from rivulet.plans import readings as RD
 from rivulet.plans import seeds as SD
 from rivulet.sources.sinks import tuple_line
 from rivulet.sources.tables import SCHEMAS, read_table, replay_table, stream_table
-from rivulet.streaming.batches import (BatchJob, committed_versions, read_batches,
+from rivulet.streaming.batches import (BatchJob, committed_versions, path_exists, read_batches,
                                        read_latest, write_batch)
 from rivulet.streaming.keyed import chunk_process, running_process, with_arrival_id
+from rivulet.streaming.sessions import INTERVAL, finished, session_process
 
 # Part files roll per micro-batch and at this many lines.
 MAX_LINES_PER_FILE = 100_000
@@ -168,9 +168,9 @@ def stream_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def committed_text(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Lines of one text output in the committed batches of ``folder``."""
-    paths = [f"{folder}/batch_id={v}/output={output}"
-             for v in committed_versions(spark, folder)]
+    """Lines of one text output in the committed batches of ``folder``; some batches have none."""
+    paths = [f"{folder}/batch_id={v}/output={output}" for v in committed_versions(spark, folder)]
+    paths = [path for path in paths if path_exists(spark, path)]
     if not paths:
         return spark.createDataFrame([], "line string")
     return spark.read.text(paths, lineSep="\n").withColumnRenamed("value", "line")
@@ -410,57 +410,12 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
                         "behind_ms bigint")
 
 
-SESSION_INTERVALS = "lo bigint, hi bigint, total bigint, n bigint"
-
-
-def session_process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
-    """Drop late rows, merge the rest into open sessions, emit closed ones.
-
-    State: the greatest event time seen (late rows included) and the open
-    sessions as ``(lo, hi, total, n)`` intervals. A session is closed once
-    the watermark has passed ``hi + gap``: any later row that is not late
-    lies beyond the gap, so nothing can join it any more.
-    """
-    marked, max_state = _late_marked(batch, batch_id, job)
-    marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = S.as_points(marked.filter(~F.col("late")), "ts_ms", "value")
-        open_before = job.state.read("open", batch_id)
-        if open_before is not None:
-            kept = kept.unionByName(open_before)
-        merged = S.merge_intervals(kept, RD.GAP_MS).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            top = max_state.first()["_m"]
-            watermark = None if top is None else top - RD.DELAY_MS
-            if watermark is None:
-                closed = merged.limit(0)
-                still_open = merged
-            else:
-                ends = F.col("hi") + F.lit(RD.GAP_MS)
-                closed = merged.filter(ends <= F.lit(watermark))
-                still_open = merged.filter(ends > F.lit(watermark))
-            write_batch(S.session_rows(closed, RD.GAP_MS), job.output("sessions"), batch_id)
-            job.state.write("open", batch_id, still_open)
-            job.state.write("max", batch_id, max_state)
-        finally:
-            merged.unpersist()
-    finally:
-        marked.unpersist()
-
-
-SESSION_SCHEMA = "session_start timestamp, session_end timestamp, total bigint, n bigint"
-
-
 def stream_session_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unkeyed 10 s sessions behind a 3.5 s watermark; open ones flushed at the end."""
+    """Unkeyed 10 s sessions behind a 3.5 s watermark; open ones are given out at the end of input."""
     job = BatchJob(spark, "stream-session-sum")
-    job.run_to_end(reading_stream(spark, data_dir), session_process)
-    emitted = read_batches(spark, job.output("sessions"), SESSION_SCHEMA)
-    still_open = job.state.latest("open")
-    if still_open is None:
-        return emitted
-    return emitted.unionByName(S.session_rows(still_open, RD.GAP_MS))
+    job.run_to_end(reading_stream(spark, data_dir), session_process())
+    return finished(job, "sessions", INTERVAL).select(
+        S.event_time("lo").alias("session_start"), S.event_time(F.col("hi") + RD.GAP_MS).alias("session_end"), "total", "n")
 
 
 # --- Seeds --------------------------------------------------------------------

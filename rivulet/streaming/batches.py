@@ -38,6 +38,11 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def committed_versions(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids with a completely written version under ``folder``."""
     p, fs = _fs(spark, folder)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from rivulet.plans import sensors
+from rivulet.plans import sensors, streams
 from rivulet.sources import tables
 
 GAP, DELAY = 10_000, 3_500
@@ -42,7 +42,7 @@ def expected(data):
     return sorted(closed + [(s, *x) for s, sessions in open_.items() for x in sessions]), late
 
 
-@pytest.fixture(params=[1 << 20, 60], ids=["one batch", "several batches"])
+@pytest.fixture(params=[1 << 20, 150], ids=["one batch", "several batches"])
 def folder(request, spark, scratch, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_FILE", request.param)
     monkeypatch.setattr(tables, "FILES_PER_BATCH", 2)
@@ -78,4 +78,13 @@ def test_replay_holds_the_arrival_order(spark, folder):
     stream.writeStream.foreachBatch(lambda df, _: seen.append(sorted(r.seq for r in df.select("seq").collect()))).trigger(
         availableNow=True).start().awaitTermination()
     assert [seq for batch in seen for seq in batch] == list(range(600))
-    assert len(seen) == (1 if tables.ROWS_PER_FILE > 600 else 5)
+    assert len(seen) == (1 if tables.ROWS_PER_FILE > 600 else 2)
+
+
+def test_sessions_without_a_key(spark, folder):
+    one = [(seq, 1, ts, value) for seq, _, ts, value in readings(600, 5)]
+    spark.createDataFrame([(seq, ts, value) for seq, _, ts, value in one], tables.SCHEMAS["readings"]).write.parquet(
+        f"{folder}/readings.parquet")
+    got = streams.stream_session_sum(spark, folder).selectExpr(
+        "unix_millis(session_start)", f"unix_millis(session_end) - {GAP}", "total", "n").collect()
+    assert sorted(map(tuple, got)) == [x[1:] for x in expected(one)[0]]
