@@ -1,12 +1,13 @@
 """Streams equal batches whatever the micro-batch boundaries, also across restarts."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from conftest import rows
 from rivulet.operators import chunks as C
 from rivulet.plans import profit as P
 from rivulet.plans import streams as ST
-from rivulet.streaming.batches import BatchJob, read_batches
+from rivulet.streaming.batches import BatchJob, BatchState, committed_versions, read_batches
 from rivulet.streaming.keyed import chunk_process, running_process
 
 SALES = "seq long, month string, category string, product string, profit int"
@@ -92,7 +93,6 @@ def test_landing_lines_numbered_across_restarts_and_splits(spark, scratch):
 
 
 def test_old_state_versions_of_this_run_are_pruned(spark, scratch):
-    from rivulet.streaming.batches import BatchState, committed_versions
     st = BatchState(spark, f"{scratch}/state")
     for b in range(5):
         st.write("acc", b, spark.range(b + 1))
@@ -121,3 +121,33 @@ def test_report_outputs_once_across_a_restart(spark, scratch):
     batch = P.rolling(spark.createDataFrame(data, SALES)
                       .filter("month is not null and profit is not null"), "rolling_report")
     assert rows(read_batches(spark, job.output("rows"), batch.schema)) == rows(batch)
+
+
+def test_failure_between_output_and_state_neither_loses_nor_repeats(spark, scratch, monkeypatch):
+    data = sales_rows(90)
+    land(spark, f"{scratch}/src", data, SALES, 3)
+    aggs, finish = P.ROLLING["rolling_sum"]
+    step = running_process(P.KEY, P.ORDER, aggs(), finish)
+
+    def run():
+        stream = (spark.readStream.schema(SALES).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{scratch}/src").filter("month is not null and profit is not null"))
+        job = BatchJob(spark, "t", f"{scratch}/job")
+        job.run_to_end(stream, step)
+        return job
+
+    write = BatchState.write
+
+    def failing(state, name, batch_id, df):
+        if batch_id == 1:
+            raise OSError("made up for the test")
+        write(state, name, batch_id, df)
+
+    monkeypatch.setattr(BatchState, "write", failing)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.undo()
+    assert committed_versions(spark, f"{scratch}/job/out/rows") == [0, 1]
+    assert committed_versions(spark, f"{scratch}/job/state/acc") == [0]
+    batch = P.rolling(spark.createDataFrame(data, SALES).filter("month is not null and profit is not null"), "rolling_sum")
+    assert rows(read_batches(spark, run().output("rows"), batch.schema)) == rows(batch)
