@@ -1,9 +1,11 @@
 """Toxicity, language, perplexity and quality rules on small made-up corpora."""
 
+import math
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm import language, perplexity, quality, toxicity
 
@@ -81,12 +83,63 @@ def test_perplexity_keeps_what_reads_like_trusted_text(spark, corpus, odd):
     assert len(rows) == len(ODD) and [r.kept for r in rows if r.doc_id in (1, 2)] == [False, False]
 
 
-def test_perplexity_probabilities_add_up(spark):
-    text = "abracadabra, a banana and a cabana. " * 3
-    counts = perplexity.count_grams(spark.createDataFrame([(text,), (None,)], "text string")).checkpoint()
-    assert {r.gram: r.n for r in counts.collect()} == Counter(perplexity.grams(text).tolist())
-    table = perplexity.score_table(perplexity.probabilities(counts)).astype(float).reshape(-1, 64)
-    assert abs((2.0 ** -table).sum(1) - 1).max() < 0.01
+def brute_force_kneser_ney(texts):
+    """The chance of a word after two others, by the textbook formula."""
+    padded = [["<", "<", *text.split(), ">"] for text in texts]
+    levels = {3: Counter(tuple(x[i:i + 3]) for x in padded for i in range(len(x) - 2))}
+    for k in (2, 1):
+        levels[k] = Counter(gram[1:] for gram in levels[k + 1])
+    off = {}
+    for k, level in levels.items():
+        n = [sum(c == i for c in level.values()) + 1 for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        off[k] = [0] + [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3)]
+
+    def chance(*gram):
+        if not gram:
+            return 1 / (len(levels[1]) + 1)
+        k = len(gram)
+        after = {g: n for g, n in levels[k].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return chance(*gram[1:])
+        left = sum(off[k][min(n, 3)] for n in after.values())
+        n = after.get(gram, 0)
+        return (n - off[k][min(n, 3)] + left * chance(*gram[1:])) / sum(after.values())
+
+    return chance, [w for w, in levels[1]]
+
+
+def test_perplexity_model_equals_brute_force(spark):
+    texts = ["a banana and a cabana and a banana , again", "a cabana and a river", "again and again a banana", "a"]
+    chance, words = brute_force_kneser_ney(texts)
+    for context in (("a", "banana"), ("<", "<"), ("and", "unseen")):
+        assert sum(chance(*context, w) for w in [*words, "unseen"]) == pytest.approx(1)
+    model = perplexity.train(perplexity.count_ngrams(spark.createDataFrame([(x,) for x in [*texts, None]], "text string")))
+    # The first text is there three times: copies have the same surprise.
+    tried = [texts[0]] * 3 + ["river a and banana", "unseen words and a banana", "", "a banana"]
+    docs = spark.createDataFrame([(i, x, "en") for i, x in enumerate(tried)], "doc_id long, text string, lang string")
+    bits = {r.doc_id: r.bits for r in perplexity.surprise(docs, *model).collect()}
+    for i, text in enumerate(tried):
+        x = ["<", "<", *text.split(), ">"]
+        assert bits[i] == pytest.approx(-sum(math.log2(chance(*x[k:k + 3])) for k in range(len(x) - 2)))
+
+
+def test_perplexity_sees_the_order_of_words(spark):
+    parts = ["the grey heron", "stood beside", "an old mill", "while rain fell", "over quiet fields"]
+    rng = random.Random(1)
+    texts = [" ".join(" ".join(rng.sample(parts, 5)) for _ in range(6)) for _ in range(200)]
+    words = texts[0].split()
+    rng.shuffle(words)
+    docs = spark.createDataFrame([(i, x, "en") for i, x in enumerate([*texts, " ".join(words)])],
+                                 "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in perplexity.judge(docs, docs.where("doc_id < 150")).collect()}
+    assert not kept[200] and sum(kept.values()) >= 195
+
+
+def test_words_of_scripts_without_spaces(spark):
+    found = spark.createDataFrame([("雨が降る ฝน rain, été",)], "text string").select(
+        F.size(perplexity.hashed_words(F.col("text")))).first()[0]
+    assert found == 4 + 2 + 3
 
 
 def brute_force_measures(text):
