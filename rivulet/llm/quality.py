@@ -23,7 +23,6 @@ MIN_WORDS = 50  # fewer words fail, and have no histogram worth comparing
 MAX_REPEATED = 50  # percent of words that may lie in windows of three found twice
 MAX_DISTANCE = {"characters": 0.25, "words": 0.45}  # Jensen-Shannon distance, 0 to 1, from the nearest reference
 COMMON = 12  # common words of each language
-SAMPLE = 500  # documents of a language that its common words are taken from; the histograms cover all documents
 # Classes of characters, by what is removed to count them; the last class is everything else.
 CLASSES = (SPACE, SYMBOLS, r"[\p{Lu}]+", r"[\p{N}]+", r"[.,;:!?'\"()-]+")
 
@@ -48,12 +47,8 @@ def repeated_words(windows: Column) -> Column:
 
 
 def common_words(docs: DataFrame) -> list[str]:
-    """The most common words of each language, in a sample of its documents."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where("doc_id is not null").select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash))
-              .where(F.col("n") <= SAMPLE).select("doc_id").distinct())
-    counts = (docs.join(F.broadcast(chosen), "doc_id").select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-              .groupBy("lang", "word").count())
+    """The most common words of each language, counted over all documents."""
+    counts = docs.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     rows = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON).select("word").distinct().collect()
     return sorted(r.word for r in rows)

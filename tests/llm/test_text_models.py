@@ -162,3 +162,11 @@ def test_quality_measures_equal_brute_force(spark, corpus, odd):
         assert all(tuple(r)[1:6] == brute_force_measures(r.text) for r in rows)
     verdicts = {r.doc_id: r.kept for r in quality.judge(every).collect()}
     assert sum(verdicts[i] for i in range(240)) >= 235 and not verdicts[2000] and not verdicts[2002]
+
+
+def test_common_words_are_counted_in_all_documents(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(60)}" for _ in range(20)) for _ in range(1500)]
+    docs = spark.createDataFrame([(i, x, "en") for i, x in enumerate(texts)], "doc_id long, text string, lang string")
+    counts = Counter(" ".join(texts).split())
+    assert quality.common_words(docs) == sorted(sorted(counts, key=lambda w: (-counts[w], w))[:quality.COMMON])
