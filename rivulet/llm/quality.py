@@ -22,6 +22,8 @@ SYMBOLS = r"[#*$%&|<>]+"
 MIN_WORDS = 50  # fewer words fail, and have no histogram worth comparing
 MAX_REPEATED = 50  # percent of words that may lie in windows of three found twice
 MAX_DISTANCE = {"characters": 0.25, "words": 0.45}  # Jensen-Shannon distance, 0 to 1, from the nearest reference
+WITHOUT_COMMON = 0.95  # times the distance of a text without common words: what lies farther fails as a list of keywords
+MIN_COMMON = 0.1  # share of common words in a reference from which on their absence tells anything
 COMMON = 12  # common words of each language
 # Classes of characters, by what is removed to count them; the last class is everything else.
 CLASSES = (SPACE, SYMBOLS, r"[\p{Lu}]+", r"[\p{N}]+", r"[.,;:!?'\"()-]+")
@@ -95,6 +97,17 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total(parts) / 2, F.lit(0.0)))
 
 
+def most_word_distance(reference: Column, n: int) -> Column:
+    """How far a text's ``n`` word counts may lie from its language's reference.
+
+    This is less than the distance of a text that has none of the common words.
+    """
+    without = F.array(F.lit(1.0), *[F.lit(0.0)] * (n - 1))
+    common = 1 - F.get(reference, F.lit(0)) / F.aggregate(reference, F.lit(0.0), lambda a, b: a + b)
+    most = F.lit(MAX_DISTANCE["words"])
+    return F.when(common >= MIN_COMMON, F.least(most, WITHOUT_COMMON * distance(without, reference))).otherwise(most)
+
+
 def judge(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Measures and verdict of every document.
 
@@ -109,13 +122,15 @@ def judge(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     references = measured.where(F.col("n_words") >= min_words).groupBy("key").agg(
         *(F.array(*(F.sum(F.get(c, F.lit(i))) for i in range(n))).cast("array<double>").alias(f"{c}_reference")
           for c, n in sizes.items()))
+    references = references.withColumn("most", most_word_distance(F.col("words_reference"), sizes["words"]))
     compared = measured.join(F.broadcast(references), "key", "left")
     far = [distance(F.col(c), F.col(f"{c}_reference")).alias(c) for c in MAX_DISTANCE]
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     judged = compared.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                             failed.alias("base_failed"), *far)
-    fine = [F.coalesce(F.col(c) <= most, F.lit(True)) for c, most in MAX_DISTANCE.items()]
-    return judged.select("*", (~F.col("base_failed") & fine[0] & fine[1]).alias("kept"))
+                             failed.alias("base_failed"), *far, "most")
+    fine = [F.coalesce(F.col(c) <= most, F.lit(True)) for c, most in
+            (("characters", MAX_DISTANCE["characters"]), ("words", F.col("most")))]
+    return judged.select("*", (~F.col("base_failed") & fine[0] & fine[1]).alias("kept")).drop("most")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,18 @@ def test_common_words_are_counted_in_all_documents(spark):
     docs = spark.createDataFrame([(i, x, "en") for i, x in enumerate(texts)], "doc_id long, text string, lang string")
     counts = Counter(" ".join(texts).split())
     assert quality.common_words(docs) == sorted(sorted(counts, key=lambda w: (-counts[w], w))[:quality.COMMON])
+
+
+def test_lists_of_keywords_fail(spark):
+    rng = random.Random(4)
+    rare = [a + b + c for a in ("bra", "sto", "mil", "ken", "dru") for b in ("ven", "lor", "tis", "gan") for c in ("d", "ry", "el", "ow", "st")]
+    common = WORDS["en"][:quality.COMMON]
+    texts = [" ".join(rng.choice(common if rng.random() < 0.3 else rare) for _ in range(120)) for _ in range(100)]
+    texts.append(" ".join(rng.sample(rare, 80)))
+    docs = spark.createDataFrame([(i, x, "en") for i, x in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in quality.judge(docs).collect()}
+    assert not kept[100] and all(kept[i] for i in range(100))
+    # Where common words are rare, as in scripts without spaces, a text may have none.
+    clauses = spark.createDataFrame([(i, " ".join(f"{w}{i}" for w in rare), "zh") for i in range(20)],
+                                    "doc_id long, text string, lang string")
+    assert all(r.kept for r in quality.judge(clauses).collect())
