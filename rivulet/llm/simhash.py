@@ -213,6 +213,12 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def with_roots(prints: DataFrame, distance: int) -> DataFrame:
+    """Add the ``root`` fingerprint of its group to each row; ``prints`` holds each ``fp`` once."""
+    roots = components(near_pairs(prints.select("fp"), distance)).withColumnRenamed("a", "fp")
+    return prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id`` of every document.
 
@@ -223,14 +229,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     """
     checkpoint_root(docs.sparkSession)
     hashed = docs.select("doc_id", fingerprints(shingle)("text").alias("fp")).checkpoint()
-    prints = hashed.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = components(near_pairs(prints.select("fp"), distance))
-    joined = prints.join(roots.withColumnRenamed("a", "fp"), "fp", "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root"))
+    joined = with_roots(hashed.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint(), distance)
     named = joined.join(joined.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     return hashed.join(named.select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """One row of each group of near copies: that of least ``doc_id``, or one without if none has any.
+
+    Rows are told apart by ``doc_id`` and text, so ids may be null or repeated.
+    """
+    checkpoint_root(docs.sparkSession)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+    hashed = docs.select(row.alias("row"), fingerprints(shingle)("text").alias("fp")).checkpoint()
+    # Rows of equal fingerprints are in one group, so the least of them can stand for all.
+    first = with_roots(hashed.groupBy("fp").agg(F.min("row").alias("row")).checkpoint(), distance)
+    kept = first.groupBy("root").agg(F.min("row").alias("row")).select("row")
+    return docs.withColumn("row", row).join(kept, "row", "left_semi").dropDuplicates(["row"]).drop("row")
+
+
 def hexadecimal(fp: Column) -> Column:
     """16 lower-case hexadecimal digits of a signed 64-bit integer."""
     return F.lpad(F.lower(F.hex(fp)), 16, "0")

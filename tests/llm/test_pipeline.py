@@ -23,7 +23,10 @@ def test_stages_keep_columns_and_their_decisions(spark, tmp_path):
 
 def test_near_copies_leave_one_of_each_group(spark):
     text = "one two three four five six seven eight nine ten"
-    docs = spark.createDataFrame([(1, text), (2, text.upper()), (2, text.upper()), (3, "something else altogether here"), (None, "x")],
-                                 "doc_id long, text string")
-    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    rows = [(1, text), (2, text.upper()), (2, text.upper()), (3, "something else altogether here"), (None, "x"), (None, text),
+            (3, "another text under the same number"), (None, "no number but words of its own"),
+            (None, "No number but words of its own")]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [
+        (0, "no number but words of its own"), (0, "x"), (1, text), (3, "another text under the same number"),
+        (3, "something else altogether here")]
