@@ -5,7 +5,7 @@ out. Most hosts have few pages, so a host's rate of bad pages is shrunk towards
 that of its registered domain, the domain's towards its suffix's, and the
 suffix's towards the overall rate. How strongly is read from the data: the more
 the rates of one level differ beyond chance, the less they are shrunk. A host
-is blocked only if even the lower bound of its rate is too high.
+is blocked only if even the lower bound of its rate is above the overall rate.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from rivulet.session import checkpoint_root
 
 # Suffixes of two labels under which domains are registered.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.nz", "co.jp", "com.br", "com.cn", "co.in", "co.za")
-MAX_BAD = 0.5  # rate of bad pages above which a host is blocked
+MAX_BAD = 0.5  # rate of bad pages above which a host is blocked even where most pages are bad
 DEVIATIONS = 2.0  # standard deviations between the estimated rate and its lower bound
 MARKS = "#*$%|!"
 MAX_MARKS = 0.01  # share of these marks in the markup of a page that turned out well
@@ -69,7 +69,7 @@ def reputation(outcomes: DataFrame) -> DataFrame:
     """Estimated rate of bad pages of each host, and its lower bound.
 
     ``outcomes`` has ``host`` and ``bad`` (1 or 0; null: not known). Returns
-    ``host``, ``pages``, ``rate`` and ``least_rate``.
+    ``host``, ``pages``, ``rate``, ``least_rate`` and the ``overall`` rate.
     """
     checkpoint_root(outcomes.sparkSession)
     labels = F.split("host", r"\.")
@@ -84,10 +84,11 @@ def reputation(outcomes: DataFrame) -> DataFrame:
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
     # Half a page each way keeps the overall rate off 0 and 1.
-    suffixes = _shrink(suffixes.withColumn("prior", F.lit((all_bad + 0.5) / (all_pages + 1))))
+    overall = F.lit((all_bad + 0.5) / (all_pages + 1))
+    suffixes = _shrink(suffixes.withColumn("prior", overall))
     domains = _shrink(domains.join(suffixes.select("suffix", F.col("rate").alias("prior")), "suffix"))
     hosts = _shrink(hosts.join(domains.select("suffix", "domain", F.col("rate").alias("prior")), ["suffix", "domain"]))
-    return hosts.select("host", "pages", "rate", "least_rate")
+    return hosts.select("host", "pages", "rate", "least_rate", overall.alias("overall"))
 
 
 def _shrink(groups: DataFrame) -> DataFrame:
@@ -117,7 +118,8 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = RULES,
     host, path = host_and_path(F.col("url"))
     parted = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = parted.withColumn("by", longest_rule(rules, F.col("host"), F.col("path")))
-    blocked = reputation(outcomes).where(F.col("least_rate") > max_bad).select("host", F.lit("block").alias("repute"))
+    blocked = (reputation(outcomes).where(F.col("least_rate") > F.least("overall", F.lit(max_bad)))
+               .select("host", F.lit("block").alias("repute")))
     return ruled.join(blocked, "host", "left").select(
         "page_id", "host", "path", "by.rule", F.coalesce("by.verdict", "repute", F.lit("allow")).alias("verdict"))
 

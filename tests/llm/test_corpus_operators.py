@@ -170,6 +170,14 @@ def test_urls_by_rule_and_reputation(spark):
     assert urls.judge(pages.limit(0), outcomes.limit(0)).count() == 0
 
 
+def test_hosts_far_worse_than_most_are_blocked(spark):
+    bad = {f"site{i}.example.net": 1 for i in range(20)} | {"worse.example.net": 14}
+    rows = [(host, int(i < n)) for host, n in bad.items() for i in range(40)]
+    outcomes = spark.createDataFrame(rows, "host string, bad int")
+    pages = spark.createDataFrame([(i, f"http://{host}/") for i, host in enumerate(bad)], "page_id long, url string")
+    assert [r.host for r in urls.judge(pages, outcomes, rules=()).collect() if r.verdict == "block"] == ["worse.example.net"]
+
+
 def test_digests_are_of_little_endian_ids(spark, vocabulary_file):
     df = spark.createDataFrame([(1, "the river")], "doc_id long, text string")
     ids = Tokenizer.from_file(vocabulary_file).encode("the river").ids
