@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 # Unicode white space, as the split pattern's \s reads it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Runs of text that no word crosses; each is split into words and encoded once, then remembered.
-RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+# Latin words before a sign are runs of their own, so "river" is one entry whatever follows it.
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+RUNS = re.compile(rf" ?[{LATIN}]++(?=[\x00-\x40\x5b-\x60\x7b-\x7f]|\Z)"
+                  rf"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # The split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-REMEMBERED = 200_000  # runs kept per worker; all are forgotten when full
+REMEMBERED = 150_000  # runs that make a generation; a worker keeps this one and the one before
 TOGETHER = 2_000_000  # characters whose new runs are encoded together
 SHORT = 64  # bytes of the longest word that merges in step with others
 
@@ -59,21 +62,30 @@ class Codec(dict):
         self.texts = {i: bytes(symbols[c] for c in token) for token, i in ids.items() if token not in special}
         self.texts |= {i: token.encode() for token, i in special.items()}
         self.special = {t: np.uint32(i).tobytes() for t, i in special.items()}
+        self.older: dict[str, bytes] = {}
         self.cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
     def __reduce__(self):
         return _restored, (self.__dict__,)
 
     def learn(self, runs: set[str]) -> None:
-        """Encode new runs together and remember them."""
-        if len(self) + len(runs) > REMEMBERED:
+        """Have the ids of all these runs at hand; those not remembered are encoded together."""
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        split = {run: [w.encode() for w in WORDS.findall(run)] for run in runs}
-        words = list({w for ws in split.values() for w in ws})
-        short = [w for w in words if len(w) <= SHORT]
-        ids = dict(zip(short, self.merge_short(short)))
-        ids |= {w: np.array(self.merge(w), "<u4").tobytes() for w in words if len(w) > SHORT}
-        self.update((run, b"".join([ids[w] for w in ws])) for run, ws in split.items())
+        new = {run for run in runs if run not in self}
+        self.update([(run, self.older[run]) for run in new if run in self.older])
+        new = {run for run in new if run not in self}
+        # Letters alone are one word, and so is a word that stands alone.
+        split = {run: WORDS.findall(run) for run in new if not run.removeprefix(" ").isalpha()}
+        words = list(new.difference(split).union(*split.values()))
+        coded = [word.encode() for word in words]
+        short = [i for i, word in enumerate(coded) if len(word) <= SHORT]
+        found = [b"" if len(word) <= SHORT else np.array(self.merge(word), "<u4").tobytes() for word in coded]
+        for i, ids in zip(short, self.merge_short([coded[i] for i in short])):
+            found[i] = ids
+        self.update(zip(words, found))
+        self.update([(run, b"".join([self[w] for w in ws])) for run, ws in split.items()])
 
     def ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Merge ranks of pairs, or the number of merges where two tokens do not merge."""
@@ -188,14 +200,10 @@ class Codec(dict):
         yield from self._packed(waiting)
 
     def _packed(self, texts: list[list]) -> Iterator[bytes]:
-        new = {run for parts in texts for runs in parts[::2] for run in runs if run not in self}
-        if new:
-            if len(self) + len(new) > REMEMBERED:
-                new = {run for parts in texts for runs in parts[::2] for run in runs}
-            self.learn(new)
+        self.learn({run for parts in texts for runs in parts[::2] for run in runs})
+        ids = self.__getitem__
         for parts in texts:
-            yield b"".join([self.special[part] if k % 2 else b"".join([self[run] for run in part])
-                            for k, part in enumerate(parts)])
+            yield b"".join([self.special[part] if k % 2 else b"".join(map(ids, part)) for k, part in enumerate(parts)])
 
     def decode(self, ids: bytes | None) -> str:
         if not ids:
@@ -231,7 +239,14 @@ class BytePairs:
             for ids in batches:
                 yield pa.array([shared.value.decode(i.as_py()) for i in ids], pa.string())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("struct<ids:binary,text:string>")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                ids = list(shared.value.encode(t.as_py() for t in texts))
+                decoded = pa.array(map(shared.value.decode, ids), pa.string())
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "text"])
+
+        self._encode, self._decode, self._both = encode, decode, both
 
     def encode(self, text: Column) -> Column:
         """Packed token ids of a whole text; empty for null or empty text."""
@@ -241,6 +256,10 @@ class BytePairs:
         """The text of packed token ids; bytes that are no UTF-8 become U+FFFD."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """The packed ``ids`` of a whole text and the ``text`` they decode to, in one pass."""
+        return self._both(text)
+
 
 def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and packed ``ids`` of every document.
@@ -249,14 +268,17 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     columns of ``docs`` are not read.
     """
     pairs = BytePairs(docs.sparkSession, vocabulary_file)
-    encoded = docs.select("doc_id", pairs.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    return docs.select("doc_id", pairs.encode(F.col("text")).alias("ids")).select("doc_id", count_tokens("ids"), "ids")
+
+
+def count_tokens(ids: str) -> Column:
+    return (F.length(ids) / 4).cast("long").alias("n_tokens")
 
 
 def round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the text they decode to, for every document."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary)
-    decoded = docs.withColumn("decoded", BytePairs(spark, vocabulary).decode(F.col("ids")))
-    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    pairs = BytePairs(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    coded = docs.select("doc_id", pairs.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", count_tokens("ids"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
