@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rivulet.session import checkpoint_root
 
-MAX_DOCS = 2_000  # training documents of a language
+MAX_DOCS = 2_000  # training documents of a language, about
 MAX_WORDS = 20_000  # most frequent words kept of a language
 MAX_GRAMS = 20_000  # most frequent n-grams kept of a language, for each length
 LONGEST = 5  # letters of the longest n-gram, word ends included
@@ -96,32 +96,38 @@ def _restored(state: dict) -> Model:
     return model
 
 
-def train(docs: DataFrame) -> Model:
+def train(docs: DataFrame, most_docs: int = MAX_DOCS, most_words: int | None = MAX_WORDS,
+          most_grams: int | None = MAX_GRAMS) -> Model:
     """Learn the languages named in ``lang`` from ``text``.
 
-    Rows with a null in ``doc_id``, ``lang`` or ``text`` teach nothing. At most
-    ``MAX_DOCS`` documents of a language are used, chosen by a hash of their
-    id, and its most frequent words and n-grams are kept.
+    Rows with a null in ``doc_id``, ``lang`` or ``text`` teach nothing. Of a
+    language with more than ``most_docs`` documents about that many are used,
+    chosen by a hash of their id. Its ``most_words`` most frequent words and, of
+    each length, ``most_grams`` n-grams are kept; None keeps all.
     """
     checkpoint_root(docs.sparkSession)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang")
-              .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= MAX_DOCS).select("doc_id").distinct())
-    words = (docs.join(F.broadcast(chosen), "doc_id").where("lang is not null")
+    usable = docs.where("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang", "text")
+    # One row for each language, as many as the model has columns.
+    sizes = F.broadcast(usable.groupBy("lang").agg(F.count("*").alias("docs")))
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    words = (usable.join(sizes, "lang").where(drawn < most_docs / F.col("docs"))
              .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
              .groupBy("lang", "word").agg(F.count("*").alias("n")).checkpoint())
-    padded = F.concat(F.lit(" "), F.substring("word", 1, 40), F.lit(" "))
+    letters = F.regexp_extract_all(F.concat(F.lit(" "), "word", F.lit(" ")), F.lit("."), F.lit(0))
     gram = F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(LONGEST)), lambda size: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1))), lambda i: F.substring(padded, i, size)))))
-    grams = words.select("lang", gram.alias("word"), "n").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-
-    def top(counts: DataFrame, keep: int, *by: str) -> list[tuple[str, str, int]]:
-        rank = F.row_number().over(Window.partitionBy("lang", *by).orderBy(F.desc("n"), "word"))
-        rows = counts.withColumn("rank", rank).where(F.col("rank") <= keep).select("word", "lang", "n").collect()
-        return [tuple(r) for r in rows]
-
-    frequent = top(words.where("n > 1"), MAX_WORDS)
-    pieces = top(grams.withColumn("size", F.length("word")), MAX_GRAMS, "size")
+        F.sequence(F.lit(1), F.greatest(F.size("letters") - size + 1, F.lit(1))),
+        lambda i: F.array_join(F.slice("letters", i, size), "")))))
+    grams = (words.select("lang", letters.alias("letters"), "n").select("lang", gram.alias("word"), "n")
+             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+
+    def top(counts: DataFrame, keep: int | None, *by: str) -> list[tuple[str, str, int]]:
+        if keep is not None:
+            rank = F.row_number().over(Window.partitionBy("lang", *by).orderBy(F.desc("n"), "word"))
+            counts = counts.withColumn("rank", rank).where(F.col("rank") <= keep)
+        return [tuple(r) for r in counts.select("word", "lang", "n").collect()]
+
+    frequent = top(words.where("n > 1"), most_words)
+    pieces = top(grams.withColumn("size", F.length("word")), most_grams, "size")
     return Model(sorted({lang for _, lang, _ in pieces}), frequent, pieces)
 
 

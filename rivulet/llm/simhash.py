@@ -245,7 +245,9 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> D
     # Rows of equal fingerprints are in one group, so the least of them can stand for all.
     first = with_roots(hashed.groupBy("fp").agg(F.min("row").alias("row")).checkpoint(), distance)
     kept = first.groupBy("root").agg(F.min("row").alias("row")).select("row")
-    return docs.withColumn("row", row).join(kept, "row", "left_semi").dropDuplicates(["row"]).drop("row")
+    # The input's own columns travel in a struct, so that none can clash with `row`.
+    whole = docs.select(row.alias("row"), F.struct("*").alias("own")).join(kept, "row", "left_semi")
+    return whole.dropDuplicates(["row"]).select("own.*")
 
 
 def hexadecimal(fp: Column) -> Column:

@@ -5,7 +5,8 @@ out. Most hosts have few pages, so a host's rate of bad pages is shrunk towards
 that of its registered domain, the domain's towards its suffix's, and the
 suffix's towards the overall rate. How strongly is read from the data: the more
 the rates of one level differ beyond chance, the less they are shrunk. A host
-is blocked only if even the lower bound of its rate is above the overall rate.
+is blocked only if even the lower bound of its rate is several times the overall
+rate, so a large host that is a little worse than most stays.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from rivulet.session import checkpoint_root
 # Suffixes of two labels under which domains are registered.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.nz", "co.jp", "com.br", "com.cn", "co.in", "co.za")
 MAX_BAD = 0.5  # rate of bad pages above which a host is blocked even where most pages are bad
+WORSE = 2.0  # times the overall rate of bad pages, above which a host is blocked
 DEVIATIONS = 2.0  # standard deviations between the estimated rate and its lower bound
+# What a reader does not see: scripts, styles, comments, tags and character references.
+UNSEEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
 MARKS = "#*$%|!"
-MAX_MARKS = 0.01  # share of these marks in the markup of a page that turned out well
+MAX_MARKS = 0.02  # share of these marks in the visible text of a page that turned out well
 
 
 @dataclass(frozen=True)
@@ -65,15 +69,17 @@ def longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
                         for r in ordered), F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def reputation(outcomes: DataFrame) -> DataFrame:
+def reputation(outcomes: DataFrame, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """Estimated rate of bad pages of each host, and its lower bound.
 
-    ``outcomes`` has ``host`` and ``bad`` (1 or 0; null: not known). Returns
+    ``outcomes`` has ``host`` and ``bad`` (1 or 0; null: not known). Domains are
+    registered under the last label of a host, or under the last two if these
+    are among ``long_suffixes``. Returns
     ``host``, ``pages``, ``rate``, ``least_rate`` and the ``overall`` rate.
     """
     checkpoint_root(outcomes.sparkSession)
     labels = F.split("host", r"\.")
-    long = F.concat_ws(".", F.slice(labels, -2, 2)).isin(*LONG_SUFFIXES) & (F.size(labels) > 1)
+    long = F.concat_ws(".", F.slice(labels, -2, 2)).isin(*long_suffixes) & (F.size(labels) > 1)
     last = lambda n: F.concat_ws(".", F.when(F.size(labels) > n, F.slice(labels, -n, n)).otherwise(labels))
     hosts = (outcomes.where(F.col("bad").isNotNull()).groupBy("host")
              .agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad"))
@@ -109,25 +115,27 @@ def _shrink(groups: DataFrame) -> DataFrame:
         "least_rate", F.greatest(F.lit(0.0), rate - DEVIATIONS * F.sqrt(rate * (1 - rate) / (pages + worth + 1))))
 
 
-def judge(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = RULES, max_bad: float = MAX_BAD) -> DataFrame:
+def judge(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = RULES, worse: float = WORSE, max_bad: float = MAX_BAD,
+          long_suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every page.
 
-    Hosts without outcomes are allowed unless a rule says otherwise. An empty
+    A host is blocked if the lower bound of its rate is above ``worse`` times the
+    overall rate, or above ``max_bad`` where that is less. Hosts without outcomes are allowed unless a rule says otherwise. An empty
     host is a host like any other.
     """
     host, path = host_and_path(F.col("url"))
     parted = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = parted.withColumn("by", longest_rule(rules, F.col("host"), F.col("path")))
-    blocked = (reputation(outcomes).where(F.col("least_rate") > F.least("overall", F.lit(max_bad)))
+    blocked = (reputation(outcomes, long_suffixes).where(F.col("least_rate") > F.least(worse * F.col("overall"), F.lit(max_bad)))
                .select("host", F.lit("block").alias("repute")))
     return ruled.join(blocked, "host", "left").select(
         "page_id", "host", "path", "by.rule", F.coalesce("by.verdict", "repute", F.lit("allow")).alias("verdict"))
 
 
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge all pages; a page turned out badly if its markup is littered with marks."""
+    """Judge all pages; a page turned out badly if the text that readers see is littered with marks."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
-    marks = F.length("html") - F.length(F.translate("html", MARKS, ""))
-    outcomes = pages.select(host_and_path(F.col("url"))[0].alias("host"),
-                            (marks > MAX_MARKS * F.length("html")).cast("int").alias("bad"))
+    seen = pages.select(host_and_path(F.col("url"))[0].alias("host"), F.regexp_replace("html", UNSEEN, " ").alias("text"))
+    marks = F.length("text") - F.length(F.translate("text", MARKS, ""))
+    outcomes = seen.select("host", (marks > MAX_MARKS * F.length("text")).cast("int").alias("bad"))
     return judge(pages, outcomes)

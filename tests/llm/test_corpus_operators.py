@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -151,6 +152,32 @@ def test_main_text_of_pages():
     assert html_text.main_text("plain <i>text</i>") == "plain text"
 
 
+LONG = "The river ran high, higher than in any year before, and the old bridge was gone by the evening."
+
+
+def test_whole_articles_stay():
+    inside = (f'<div class="article-header"><h1>Title</h1></div><p>{LONG}<section id="search-for-life"><p>{LONG}</section>'
+              f'<div class="share-buttons">Share this</div><p>End.')
+    assert html_text.main_text(PAGE % f"<article>{inside}</article>") == f"Title {LONG} {LONG} End."
+    several = f"<main><article><h2>One</h2><p>{LONG}</article><article><h2>Two</h2><p>{LONG}<p>{LONG}</article></main>"
+    assert html_text.main_text(PAGE % several) == f"One {LONG} Two {LONG} {LONG}"
+
+
+def test_density_finds_the_text_of_pages_without_articles(monkeypatch):
+    links = "".join(f"<div><a href=/{i}>link {i}</a></div>" for i in range(12))
+    page = f"<body><div>{links}</div><div><h1>Title</h1><p>{LONG}<p>So.<p>{LONG}</div><div>{links}</div></body>"
+    assert html_text.main_text(page) == f"Title {LONG} So. {LONG}"
+    monkeypatch.setattr(html_text, "smooth", lambda values: np.ones(len(values)))
+    assert html_text.main_text(page) != f"Title {LONG} So. {LONG}"
+
+
+def test_deep_and_broken_pages_take_linear_time():
+    started = time.process_time()
+    assert html_text.main_text("<div>" * 100_000 + "deep") == "deep"
+    assert html_text.main_text("<div>text</p></div></ul>" * 50_000) == " ".join(["text"] * 50_000)
+    assert time.process_time() - started < 20  # minutes, if each tag looked at all those around it
+
+
 def test_urls_by_rule_and_reputation(spark):
     spam = [(i, f"http://spam.example.org/{i}", 1) for i in range(30)]
     fine = [(100 + i, f"http://host{i % 40}.example.org/{i}", 0) for i in range(400)]
@@ -178,6 +205,17 @@ def test_hosts_far_worse_than_most_are_blocked(spark):
     assert [r.host for r in urls.judge(pages, outcomes, rules=()).collect() if r.verdict == "block"] == ["worse.example.net"]
 
 
+def test_large_hosts_near_the_overall_rate_are_allowed(spark):
+    rates = {f"large{i}.example.org": 900 + 200 * (i % 2) for i in range(20)} | {"spam.example.org": 30_000}
+    outcomes = (spark.createDataFrame(list(rates.items()), "host string, some long")
+                .select("host", F.explode(F.sequence(F.lit(1), F.lit(100_000))).alias("n"), "some")
+                .select("host", (F.col("n") <= F.col("some")).cast("int").alias("bad")))
+    found = {r.host: r for r in urls.reputation(outcomes).collect()}
+    assert found["large1.example.org"].least_rate < urls.WORSE * found["large1.example.org"].overall
+    pages = spark.createDataFrame([(i, f"http://{host}/") for i, host in enumerate(rates)], "page_id long, url string")
+    assert [r.host for r in urls.judge(pages, outcomes, rules=()).collect() if r.verdict == "block"] == ["spam.example.org"]
+
+
 def test_digests_are_of_little_endian_ids(spark, vocabulary_file):
     df = spark.createDataFrame([(1, "the river")], "doc_id long, text string")
     ids = Tokenizer.from_file(vocabulary_file).encode("the river").ids

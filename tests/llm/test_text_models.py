@@ -72,6 +72,19 @@ def test_language_of_unseen_documents_and_words(spark, corpus, odd):
     assert empty.predict("the river")["lang"] == "und"
 
 
+def test_languages_learn_from_whole_words_and_about_so_many_documents(spark):
+    rng = random.Random(9)
+    clause = lambda end: "".join(rng.choices("abcdefgh", k=60)) + end * 10
+    docs = spark.createDataFrame([(i, clause("𐐀xyz" if i % 2 else "uvw"), "odd" if i % 2 else "even") for i in range(200)],
+                                 "doc_id long, text string, lang string").withColumn("letters", F.lit("of that name"))
+    model = language.train(docs)
+    assert "xyz" in model.grams and "uvw" in model.grams
+    assert [model.predict(t)["lang"] for t in ("uvwuvw", "xyzxyz")] == ["even", "odd"]
+    few = language.train(docs, most_docs=30, most_words=None, most_grams=None)
+    assert len(few.grams) < len(model.grams) and few.langs == model.langs
+    assert len(language.train(docs, most_grams=5).grams) <= 2 * 5 * 5
+
+
 def test_perplexity_keeps_what_reads_like_trusted_text(spark, corpus, odd):
     docs, labels = corpus
     junk = spark.createDataFrame([(1000, "x9$$ ##qq zz%% " * 20, "en")], "doc_id long, text string, lang string")
