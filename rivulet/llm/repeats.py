@@ -4,8 +4,13 @@ A passage counts if it has at least ``length`` words. Hashing every window of
 that length would give one row for each word of the corpus. Instead, shorter
 windows are hashed at the positions of a difference cover only: whatever the
 distance between two copies of a passage, both have such a position within
-the first ``PERIOD`` words, at the same place. Where two documents share an
-anchor, it is extended to the full windows around it, and these decide.
+the first ``PERIOD`` words, at the same place.
+
+Anchors that several documents share are extended by the words around them, as
+far as a passage can reach. Copies that agree that far are settled at once, so
+a thousand copies cost one row each. Only where the surroundings of an anchor
+differ are the full windows compared, and only those of the first document
+with each surrounding.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxh3_128_digest, (text or "").encode().split())), "<u8").reshape(-1, 2).T
 
 
-def window_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
     """A hash of ``length`` words from each start, the same wherever these words stand."""
     n = len(words)
     powers = lambda base: np.cumprod(np.append(np.uint64(1), np.full(n, base, np.uint64)))
@@ -44,54 +49,87 @@ def _lists(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.concatenate([*parts, np.empty(0, np.int64)]).astype(np.int64)
 
 
+def _anchors(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of a text's anchors; none if it is shorter than a passage."""
+    short = length - PERIOD + 1
+    starts = (np.arange(0, len(words), PERIOD)[:, None] + COVER).ravel()
+    starts = starts[(starts + short <= len(words)) & (len(words) >= length)]
+    return starts, window_hashes(words, starts, short)
+
+
+def _reach(starts: np.ndarray, length: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all passages of ``length`` words around anchors."""
+    return np.maximum(starts - PERIOD + 1, 0), np.minimum(starts + length, words)
+
+
 def anchors(length: int):
-    """A column function from text to the hashes of its anchors, in the order of cover positions."""
+    """A column function from text to the different hashes of its anchors."""
 
     @F.arrow_udf("array<bigint>")
     def hashes(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts:
-            words = word_hashes(text.as_py())[0]
-            short = length - PERIOD + 1
-            at = (np.arange(0, len(words), PERIOD)[:, None] + COVER).ravel()
-            found.append(window_hashes(words, at[at + short <= len(words)], short))
+        found = [np.unique(_anchors(word_hashes(text.as_py())[0], length)[1]) for text in texts]
         return pa.ListArray.from_arrays(*map(pa.array, _lists(found)))
 
     return hashes
 
 
+def _structs(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.Array:
+    """An array of structs for each row, from one array for each field."""
+    offsets = _lists([r[0] for r in rows])[0]
+    fields = [pa.array(_lists([r[i] for r in rows])[1]) for i in range(len(names))]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, names))
+
+
+def surroundings(length: int):
+    """A column function from text and hashes to the anchors with these hashes, and two hashes of what is around each."""
+
+    @F.arrow_udf("array<struct<anchor:bigint,a:bigint,b:bigint,at:bigint>>")
+    def extended(texts: pa.Array, shared: pa.Array) -> pa.Array:
+        found = []
+        for text, hashes in zip(texts, shared):
+            words = word_hashes(text.as_py())
+            at, own = _anchors(words[0], length)
+            known = np.isin(own, hashes.values.to_numpy())
+            at, own = at[known], own[known]
+            start, end = _reach(at, length, words.shape[1])
+            place = (at - start) * PERIOD + (end - at)  # near the ends of a text there is less around
+            found.append((own, *(window_hashes(w, start, end - start) + place for w in words), at))
+        return _structs(found, ["anchor", "a", "b", "at"])
+
+    return extended
+
+
 def windows_around(length: int):
-    """A column function from text and numbers of anchors to all full windows that hold one of them."""
+    """A column function from text and starts of anchors to all full windows that hold one of them."""
 
     @F.arrow_udf("array<struct<a:bigint,b:bigint,start:bigint>>")
-    def windows(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    def windows(texts: pa.Array, anchored: pa.Array) -> pa.Array:
         found = []
-        for text, nth in zip(texts, numbers):
+        for text, at in zip(texts, anchored):
             words = word_hashes(text.as_py())
-            turn, place = np.divmod(nth.values.to_numpy(), len(COVER))
-            starts = np.unique((turn * PERIOD + COVER[place])[:, None] - np.arange(PERIOD))
+            starts = np.unique(at.values.to_numpy()[:, None] - np.arange(PERIOD))
             starts = starts[(starts >= 0) & (starts + length <= words.shape[1])]
-            found.append((window_hashes(words[0], starts, length), window_hashes(words[1], starts, length), starts))
-        offsets = _lists([f[2] for f in found])[0]
-        values = [pa.array(_lists([f[i] for f in found])[1]) for i in range(3)]
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(values, ["a", "b", "start"]))
+            found.append((*(window_hashes(w, starts, length) for w in words), starts))
+        return _structs(found, ["a", "b", "start"])
 
     return windows
 
 
-def without_windows(length: int):
-    """A column function from text and starts of windows to what is left without these."""
+def without_repeats(length: int):
+    """A column function from text, starts of repeated anchors and of repeated windows to what is left without these."""
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,kept:string>")
-    def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, anchored: pa.Array, windows: pa.Array) -> pa.Array:
         rows = []
-        for text, starts in zip(texts, windows):
+        for text, at, starts in zip(texts, anchored, windows):
             words = (text.as_py() or "").encode().split()
             gone = np.zeros(len(words) + 1, np.int64)
+            spans = [_reach(at.values.to_numpy(), length, len(words))] if at.is_valid else []
             if starts.is_valid:
-                at = starts.values.to_numpy()
-                gone[at] += 1
-                gone[at + length] -= 1
+                spans.append((starts.values.to_numpy(), starts.values.to_numpy() + length))
+            for start, end in spans:
+                np.add.at(gone, start, 1)
+                np.subtract.at(gone, end, 1)
             gone = np.cumsum(gone)[:-1] > 0
             kept = [words[i] for i in np.flatnonzero(~gone)] if gone.any() else words
             rows.append((len(words), len(words) - len(kept), b" ".join(kept)))
@@ -103,12 +141,6 @@ def without_windows(length: int):
     return cut
 
 
-def _in_several(rows: DataFrame, *hashes: str) -> DataFrame:
-    """The least ``doc`` of each hash that different documents hold, as ``first``."""
-    found = rows.groupBy(*hashes).agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    return found.where("first < last").drop("last")
-
-
 def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` text of every document.
 
@@ -123,22 +155,34 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spark = docs.sparkSession
     out = work_dir(spark, "repeats")
     # Rows that share an id are told apart by their text.
-    rows = docs.select("doc_id", "text", F.coalesce(F.col("doc_id"), F.lit(NO_ID)).cast("long").alias("doc"),
-                       F.xxhash64("text").alias("version"))
-    row = ["doc", "version"]
-
-    rows.select(*row, anchors(length)("text").alias("hashes")).write.parquet(f"{out}/anchors")
-    anchored = spark.read.parquet(f"{out}/anchors").select(*row, F.posexplode("hashes").alias("nth", "hash"))
-    shared = anchored.join(_in_several(anchored, "hash").select("hash"), "hash")
-    near = shared.groupBy(*row).agg(F.collect_set(F.col("nth").cast("long")).alias("numbers"))
-
-    rows.join(near, row).select(*row, windows_around(length)("text", "numbers").alias("windows")).write.parquet(
-        f"{out}/windows")
-    windows = spark.read.parquet(f"{out}/windows").select(*row, F.inline("windows"))
-    later = windows.join(_in_several(windows, "a", "b"), ["a", "b"]).where("first < doc")
-    repeated = later.groupBy(*row).agg(F.collect_set("start").alias("starts"))
-
-    cut = rows.join(repeated, row, "left").select("doc_id", without_windows(length)("text", "starts").alias("cut"))
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    doc = F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc")
+
+    rows.select("row", anchors(length)("text").alias("hashes")).write.parquet(f"{out}/anchors")
+    anchored = spark.read.parquet(f"{out}/anchors").select("row", F.explode("hashes").alias("anchor"))
+    shared = anchored.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    near = anchored.join(shared, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("shared"))
+
+    # The first document with each surrounding of an anchor, and how many surroundings the anchor has.
+    same = ["anchor", "a", "b"]
+    (rows.join(near, "row").select("row", doc, surroundings(length)("text", "shared").alias("found"))
+     .write.parquet(f"{out}/found"))
+    found = spark.read.parquet(f"{out}/found").select("row", "doc", F.inline("found"))
+    around = found.groupBy(*same).agg(F.min("doc").alias("first"))
+    around = around.join(around.groupBy("anchor").agg(F.count("*").alias("n")), "anchor")
+    repeated = F.col("first") < F.col("doc")
+    (found.join(around, same).where(repeated | (F.col("n") > 1)).groupBy("row")
+     .agg(F.collect_set(F.when(repeated, F.col("at"))).alias("repeated"), F.collect_set(F.when(~repeated, F.col("at"))).alias("open"))
+     .write.parquet(f"{out}/extended"))
+    extended = spark.read.parquet(f"{out}/extended")
+
+    open_rows = rows.join(extended.where(F.size("open") > 0), "row")
+    windows = open_rows.select("row", doc, F.inline(windows_around(length)("text", "open")))
+    first = windows.groupBy("a", "b").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    later = windows.join(first, ["a", "b"]).where("first < doc").groupBy("row").agg(F.collect_set("start").alias("starts"))
+
+    judged = rows.join(extended.select("row", "repeated"), "row", "left").join(later, "row", "left")
+    cut = judged.select("doc_id", without_repeats(length)("text", "repeated", "starts").alias("cut"))
     return cut.select("doc_id", "cut.*")
 
 
