@@ -15,4 +15,11 @@ with ``df.transform`` and on both batch and streaming inputs:
   function of ``(spark, data_dir)``
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Worker processes receive the package's functions by value, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -27,7 +27,7 @@ partitioning. The summary table has one row per non-empty
 size is under the broadcast threshold.
 
 Every aggregate here is decomposable (sum, count, min, max, first row,
-arg-min, arg-max), which is what makes the split exact. Arbitrary
+arg-min, arg-max, last known value), which is what makes the split exact. Arbitrary
 user-supplied reduce and fold functions live in ``rivulet.functions.udf``.
 
 The same machinery runs on streams: ``initial`` takes a per-key state table
@@ -175,6 +175,30 @@ class Max(Min):
         return F.greatest(prefix, local)
 
 
+class Last(Agg):
+    """The last known value: that of the latest row whose ``value`` is not null."""
+
+    def __init__(self, name: str, value: str | Column, exclusive: bool = False):
+        super().__init__(name)
+        self.value = _col(value)
+        self.exclusive = exclusive
+
+    def bucket(self, order):
+        return F.max_by(self.value, F.when(self.value.isNotNull(), order))
+
+    def prefix(self, c, w):
+        return F.last(c, ignorenulls=True).over(w)
+
+    def total(self, c, bucket):
+        return F.max_by(c, F.when(c.isNotNull(), bucket))
+
+    def local(self, order, w):
+        return F.last(self.value, ignorenulls=True).over(w)
+
+    def combine(self, prefix, local):
+        return F.coalesce(local, prefix)
+
+
 class First(Agg):
     """Columns of the key's first row (as a struct), whatever follows."""
 

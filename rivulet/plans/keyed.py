@@ -120,3 +120,17 @@ GROUP BY key, chunk HAVING count(*) = 10
 DEDUP_LINES_SQL = "SELECT DISTINCT ON (seq) seq, received_at, line FROM keyed_lines"
 
 QUARANTINE_SQL = f"SELECT seq, received_at, line AS raw FROM {_DISTINCT} WHERE NOT valid"
+
+TIMED_BATCHES_SQL = f"""
+WITH used AS (
+  SELECT seq, received_at, key, value, received_at - lag(received_at) OVER w > INTERVAL 3600 SECOND AS fresh
+  FROM {_DISTINCT} WHERE valid WINDOW w AS (PARTITION BY key ORDER BY seq)
+), runs AS (
+  SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY key ORDER BY seq) AS run FROM used
+), tens AS (
+  SELECT *, (row_number() OVER (PARTITION BY key, run ORDER BY seq) - 1) // 10 AS ten FROM runs
+)
+SELECT key, row_number() OVER (PARTITION BY key ORDER BY run, ten) - 1 AS batch, list(value ORDER BY seq) AS values,
+       CAST(count(*) AS INTEGER) AS n, max(received_at) AS last_received_at
+FROM tens GROUP BY key, run, ten
+"""

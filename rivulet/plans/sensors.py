@@ -10,9 +10,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.sessions import event_time
+from rivulet.operators.asof import last_of_others
+from rivulet.operators.ranges import overlapping
+from rivulet.operators.sessions import BUCKET_MS, as_points, event_time, merge_intervals
 from rivulet.plans.readings import GAP_MS
-from rivulet.sources.tables import replay_table
+from rivulet.sources.tables import read_table, replay_table
 from rivulet.streaming.batches import BatchJob, write_batch
 from rivulet.streaming.sessions import INTERVAL, finished, session_process, with_watermark
 
@@ -73,6 +75,53 @@ def session_sum(spark: SparkSession, data_dir: str) -> DataFrame:
         "total", "n")
 
 
+def last_other_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beside each reading, what any other sensor had reported last at that time."""
+    rows = read_table(spark, data_dir, "sensor_readings").where(USED)
+    found = last_of_others(rows, "sensor_id", ["ts_ms", "seq"], ["seq", "value", "ts_ms"], bucket_width=BUCKET_MS)
+    return found.select("seq", "sensor_id", "ts_ms", "value", F.col("other.seq").alias("other_seq"),
+                        F.col("other.sensor_id").alias("other_sensor"), F.col("other.value").alias("other_value"),
+                        (F.col("ts_ms") - F.col("other.ts_ms")).alias("age_ms"))
+
+
+def overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and for how long any two sensors were active at the same time."""
+    rows = read_table(spark, data_dir, "sensor_readings").where(USED)
+    active = merge_intervals(as_points(rows, "ts_ms", "value", ["sensor_id"]), GAP_MS, key=["sensor_id"])
+    active = active.select("sensor_id", "lo", (F.col("hi") + GAP_MS).alias("hi"))
+    common = F.least("a.hi", "b.hi") - F.greatest("a.lo", "b.lo")
+    return (overlapping(active, active, F.col("a.sensor_id") < F.col("b.sensor_id"))
+            .groupBy(F.col("a.sensor_id").alias("sensor_a"), F.col("b.sensor_id").alias("sensor_b"))
+            .agg(F.count("*").alias("overlaps"), F.sum(common).alias("overlap_ms")))
+
+
+LAST_OTHER_READING_SQL = """
+WITH timeline AS (
+  SELECT *, row_number() OVER (ORDER BY ts_ms, seq) AS place FROM sensor_readings WHERE sensor_id IS NOT NULL AND value IS NOT NULL
+), turns AS (
+  SELECT *, CASE WHEN lag(sensor_id) OVER (ORDER BY place) != sensor_id THEN place - 1 END AS turn FROM timeline
+), known AS (
+  SELECT *, max(turn) OVER (ORDER BY place) AS other FROM turns
+)
+SELECT k.seq, k.sensor_id, k.ts_ms, k.value, o.seq AS other_seq, o.sensor_id AS other_sensor, o.value AS other_value,
+       k.ts_ms - o.ts_ms AS age_ms
+FROM known k LEFT JOIN timeline o ON o.place = k.other
+"""
+
+OVERLAPS_SQL = """
+WITH marked AS (
+  SELECT sensor_id, ts_ms, ts_ms - lag(ts_ms) OVER w > 10000 AS fresh FROM sensor_readings
+  WHERE sensor_id IS NOT NULL AND value IS NOT NULL WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_ms)
+), numbered AS (
+  SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY sensor_id ORDER BY ts_ms) AS session FROM marked
+), active AS (
+  SELECT sensor_id, min(ts_ms) AS lo, max(ts_ms) + 10000 AS hi FROM numbered GROUP BY sensor_id, session
+)
+SELECT a.sensor_id AS sensor_a, b.sensor_id AS sensor_b, count(*) AS overlaps,
+       CAST(sum(least(a.hi, b.hi) - greatest(a.lo, b.lo)) AS BIGINT) AS overlap_ms
+FROM active a JOIN active b ON a.sensor_id < b.sensor_id AND a.lo < b.hi AND b.lo < a.hi GROUP BY ALL
+"""
+
 SLIDING_TOTALS_SQL = """
 SELECT sensor_id, epoch_ms(s) AS window_start, epoch_ms(s + 60000) AS window_end,
        CAST(sum(value) AS BIGINT) AS total, count(*) AS n, max(value) AS max_value

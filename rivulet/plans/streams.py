@@ -29,9 +29,11 @@ from rivulet.plans import readings as RD
 from rivulet.plans import seeds as SD
 from rivulet.sources.sinks import tuple_line
 from rivulet.sources.tables import SCHEMAS, read_table, replay_table, stream_table
+from rivulet.streaming import timed
 from rivulet.streaming.batches import (BatchJob, committed_versions, path_exists, read_batches,
                                        read_latest, write_batch)
 from rivulet.streaming.keyed import chunk_process, running_process, with_arrival_id
+from rivulet.streaming.leaders import leader_changes
 from rivulet.streaming.sessions import INTERVAL, finished, session_process
 
 # Part files roll per micro-batch and at this many lines.
@@ -339,6 +341,11 @@ def stream_approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame
     return read_latest(spark, f"{job.state.folder}/target", "day date, distinct_keys double")
 
 
+def timed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's values in tens, or fewer once the key has been silent for an hour."""
+    return timed.timed_batches(spark, valid_keyed_stream(spark, data_dir))
+
+
 def stream_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-value keyed state function on the keyed line stream.
 
@@ -359,6 +366,13 @@ def stream_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(fn.output_schema).parquet(out)
 
 
+def month_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of the product that has earned the most in its month."""
+    sales = sale_stream(spark, data_dir).where("product is not null").select(
+        "seq", F.col("month").alias("key"), F.col("product").alias("item"), F.col("profit").cast("long").alias("value"))
+    return leader_changes(spark, sales).withColumnRenamed("key", "month")
+
+
 # --- Readings -----------------------------------------------------------------
 
 
