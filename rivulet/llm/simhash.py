@@ -153,7 +153,8 @@ def near_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
     if not 0 <= distance <= 2:
         raise ValueError("distances of 0 to 2 bits are supported")
     total = prints.count()
-    sample = prints.orderBy(F.xxhash64("fp")).limit(SAMPLE).toArrow()["fp"].to_numpy().view(np.uint64)
+    drawn = F.shiftrightunsigned(F.xxhash64("fp"), 11) / 2.0**53
+    sample = prints.where(drawn * total < 2 * SAMPLE).orderBy(F.xxhash64("fp")).limit(SAMPLE).toArrow()["fp"].to_numpy().view(np.uint64)
     links = []
     for part in plan_parts(sample, total, distance):
         value = F.col("fp").bitwiseAND(F.lit(part.mask))

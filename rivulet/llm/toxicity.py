@@ -63,20 +63,22 @@ class Model:
         return {"score": float(-np.expm1(-hazard)), "sentences": spans}
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic",
-          max_docs: int = MAX_TRAINING_DOCS) -> Model:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_docs: int = MAX_TRAINING_DOCS,
+          max_words: int = MAX_WORDS, min_docs: int = MIN_DOCS) -> Model:
     """Fit the sentence model to 0/1 document labels.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and the
     label column, whose nulls are left out. At most ``max_docs`` labelled
     documents are used, chosen by a hash of their id. Their words are counted
-    on the cluster; only the counts of ``MAX_WORDS`` words and the places of
-    those words come to the driver. Without documents of both labels every
+    on the cluster; only the counts of ``max_words`` words, each in ``min_docs``
+    documents at least, and the places of those words come to the driver. Without documents of both labels every
     text scores near zero.
     """
     checkpoint_root(docs.sparkSession)
-    chosen = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-              .select("doc_id", F.col(label).alias("toxic"))
+    usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    # Drawn by hash first, so that no task sorts more than about twice the sample.
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    chosen = (usable.where(drawn * usable.count() < 2 * max_docs).select("doc_id", F.col(label).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_docs))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").checkpoint()
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
@@ -88,9 +90,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     rate = lambda kind: (F.sum((F.col("toxic") == kind).cast("int")) + 0.5) / (totals[kind] + 1)
     counted = (words.where("word != ''").groupBy("word")
                .agg(F.count("*").alias("n"), F.log(rate(1) / rate(0)).alias("lean"))
-               .where(F.col("n") >= MIN_DOCS))
+               .where(F.col("n") >= min_docs))
     # Evidence for a difference: its size in standard errors.
-    found = (counted.orderBy(F.desc(F.abs("lean") * F.sqrt("n")), "word").limit(MAX_WORDS)
+    found = (counted.orderBy(F.desc(F.abs("lean") * F.sqrt("n")), "word").limit(max_words)
              .select("word", "lean").collect())
     index = {r.word: i for i, r in enumerate(sorted(found, key=lambda r: r.word))}
     known = frozenset(index)

@@ -129,6 +129,9 @@ def test_neighbours_against_all_pairs(spark):
         found += len({v for _, v, _ in own} & set(np.argsort(-cosines)[:5].tolist()))
     assert found >= 0.9 * 500
     assert [r.vec_id for r in rows if r.query_id == 3 and r.rank == 1] == [5]
+    twice = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (2, [1.0, 1.0]), (3, [1.0, 2.0])], df.schema)
+    assert [(r.vec_id, r.score) for r in neighbours.nearest(twice, twice.where("vec_id = 1")).orderBy("rank").collect()] == [
+        (3, pytest.approx(5**-0.5)), (2, 0.0)]
     few = neighbours.nearest(df.where("vec_id < 3"), df.where("vec_id = 1")).collect()
     assert {r.vec_id for r in few} == {0, 2}
     assert neighbours.nearest(df.limit(0), df).count() == 0
