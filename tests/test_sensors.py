@@ -6,6 +6,7 @@ import pytest
 
 from rivulet.plans import sensors, streams
 from rivulet.sources import tables
+from rivulet.streaming import sessions as live_sessions
 
 GAP, DELAY = 10_000, 3_500
 
@@ -88,3 +89,26 @@ def test_sessions_without_a_key(spark, folder):
     got = streams.stream_session_sum(spark, folder).selectExpr(
         "unix_millis(session_start)", f"unix_millis(session_end) - {GAP}", "total", "n").collect()
     assert sorted(map(tuple, got)) == [x[1:] for x in expected(one)[0]]
+
+
+@pytest.mark.parametrize("width", [1 << 20, 5_000], ids=["one range", "many ranges"])
+def test_readings_without_a_pause_and_with_very_late_ones(spark, scratch, monkeypatch, width):
+    monkeypatch.setattr(live_sessions, "BUCKET_MS", width)
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 2_500)
+    monkeypatch.setattr(tables, "FILES_PER_BATCH", 1)
+    rng, now, data = random.Random(9), 1_735_700_000_000, []
+    for seq in range(6_000):
+        # Made up: two long stretches that never pause, around one of short bursts that late rows join or miss.
+        now += rng.choice([10, 50, 200]) if seq % 4_000 < 2_000 else rng.choice([200, 3_000, 9_000, 14_000])
+        late = rng.choice([0] * 6 + [3_000, 9_990, 13_498, 13_499, 13_500, 17_000, 23_499, 31_000, 60_000])
+        data.append((seq, rng.choice([1, 2]), now - late, rng.randrange(9)))
+    spark.createDataFrame(data, tables.SCHEMAS["sensor_readings"]).write.parquet(f"{scratch}/sensor_readings.parquet")
+    one = [(seq, 1, ts, value) for seq, _, ts, value in data]
+    spark.createDataFrame([(seq, ts, value) for seq, _, ts, value in one], tables.SCHEMAS["readings"]).write.parquet(
+        f"{scratch}/readings.parquet")
+    columns = ["unix_millis(session_start)", f"unix_millis(session_end) - {GAP}", "total", "n"]
+    got = sensors.session_sum(spark, scratch).selectExpr("sensor_id", *columns).collect()
+    assert sorted(map(tuple, got)) == expected(data)[0]
+    got = streams.stream_session_sum(spark, scratch).selectExpr(*columns).collect()
+    sessions, late = expected(one)
+    assert sorted(map(tuple, got)) == [x[1:] for x in sessions] and late

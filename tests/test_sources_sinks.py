@@ -19,9 +19,9 @@ def test_delimited_round_trip_keeps_spaces_and_empties(spark, scratch):
 
 
 def test_tuple_text(spark, scratch):
-    df = spark.createDataFrame([("June", None, "Bat", 12)], "m string, c string, p string, s long")
+    df = spark.createDataFrame([("March", None, "Kettle", 41)], "m string, c string, p string, s long")
     K.write_tuple_text(df, f"{scratch}/t", ["m", "c", "p", "s"])
-    assert rows(K.read_text_lines(spark, f"{scratch}/t")) == [("(June,null,Bat,12)",)]
+    assert rows(K.read_text_lines(spark, f"{scratch}/t")) == [("(March,null,Kettle,41)",)]
 
 
 def test_line_numbers_survive_split_files(spark, scratch):
