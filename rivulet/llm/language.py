@@ -37,18 +37,24 @@ class Model(dict):
         self.langs = langs
         column = {lang: i for i, lang in enumerate(langs)}
 
-        def logs(counts: list[tuple[str, str, int]]) -> dict[str, np.ndarray]:
-            table: dict[str, np.ndarray] = {}
+        def logs(counts: list[tuple[str, str, int]], before: int = 0) -> tuple[dict[str, int], np.ndarray]:
+            rows: dict[str, int] = {}
+            for text, _, _ in counts:
+                rows.setdefault(text, before + len(rows))
+            table = np.zeros((len(rows), len(langs)))
             for text, lang, n in counts:
-                table.setdefault(text, np.zeros(len(langs)))[column[lang]] = n
-            total = sum(table.values(), np.zeros(len(langs)))
+                table[rows[text] - before, column[lang]] = n
             # Half a count for a language without the entry.
-            return {text: np.log((n + 0.5) / (total + 0.5 * len(table))) for text, n in table.items()}
+            return rows, np.log((table + 0.5) / (table.sum(0) + 0.5 * max(len(rows), 1)))
 
-        self.known = logs(words)
-        self.grams: dict[str, np.ndarray] = {}
+        self.known, self.known_logs = logs(words)
+        self.grams: dict[str, int] = {}
+        tables = []
         for size in range(1, LONGEST + 1):
-            self.grams |= logs([g for g in grams if len(g[0]) == size])
+            rows, table = logs([g for g in grams if len(g[0]) == size], len(self.grams))
+            self.grams |= rows
+            tables.append(table)
+        self.gram_logs = np.concatenate(tables)
         self.reset()
 
     def __reduce__(self):
@@ -57,8 +63,8 @@ class Model(dict):
     def reset(self) -> None:
         self.clear()
         self.table = np.zeros((REMEMBERED + len(self.known), len(self.langs)))
-        for i, (word, row) in enumerate(self.known.items()):
-            self[word], self.table[i] = i, row
+        self.table[:len(self.known)] = self.known_logs
+        self.update(self.known)
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
@@ -71,7 +77,7 @@ class Model(dict):
         for size in range(min(LONGEST, len(padded)), 0, -1):
             found = [self.grams[g] for i in range(len(padded) - size + 1) if (g := padded[i:i + size]) in self.grams]
             if found and (size > 1 or len(found) > 2):
-                return sum(found) / len(found)
+                return self.gram_logs[found].mean(0)
         return np.zeros(len(self.langs))
 
     def predict(self, text: str | None) -> dict:
