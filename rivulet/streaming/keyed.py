@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.rolling import Agg, Count, running
-from rivulet.streaming.batches import BatchJob, write_batch
+from rivulet.streaming.batches import BatchJob, committed_versions, write_batch
 
 
 def running_process(key, order_by: str, aggs: Sequence[Agg],
@@ -77,8 +77,30 @@ def with_arrival_id(df: DataFrame, col: str = "_arrival") -> DataFrame:
     return df.withColumn(col, F.monotonically_increasing_id())
 
 
+def new_deliveries(batch: DataFrame, batch_id: int, job: BatchJob, order_by: str,
+                   prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The prepared rows of a micro-batch whose ``order_by`` value has not passed before, each once.
+
+    The values of every micro-batch are kept in a file set of their own, which is
+    never written again. Its statistics tell which of them can hold a value
+    of a later micro-batch, so a stream in order reads none back, and a
+    copy is found however late it comes.
+    """
+    spark, folder = batch.sparkSession, f"{job.state.folder}/passed"
+    earlier = [f"{folder}/batch_id={v}" for v in committed_versions(spark, folder) if v < batch_id]
+    write_batch(batch.select(order_by), folder, batch_id)
+    rows = prepare(batch).dropDuplicates([order_by])
+    if not earlier:
+        return rows
+    own = spark.read.parquet(f"{folder}/batch_id={batch_id}")
+    lo, hi = own.agg(F.min(order_by), F.max(order_by)).first()
+    passed = spark.read.schema(own.schema).parquet(*earlier).where(F.col(order_by).between(lo, hi))
+    return rows if passed.isEmpty() else rows.join(passed, order_by, "left_anti")
+
+
 def chunk_process(key: str, order_by: str, value: str, size: int,
-                  finish: Callable[[DataFrame], DataFrame], out: str = "chunks"
+                  finish: Callable[[DataFrame], DataFrame], out: str = "chunks",
+                  prepare: Callable[[DataFrame], DataFrame] | None = None
                   ) -> Callable[[DataFrame, int, BatchJob], None]:
     """A micro-batch step emitting every complete chunk of ``size`` values per key.
 
@@ -86,31 +108,35 @@ def chunk_process(key: str, order_by: str, value: str, size: int,
     complete chunks (``_rn``), and the rows of each key's incomplete chunk
     (at most ``size - 1`` per key). A micro-batch numbers its rows after the
     carried ones, emits the chunks it completes and carries the new tails.
+    Given ``prepare``, which parses the rows, redelivered ones are dropped.
     """
 
     def process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
+        if prepare:
+            batch = new_deliveries(batch, batch_id, job, order_by, prepare).persist(StorageLevel.MEMORY_AND_DISK)
         rows = batch.select(key, order_by, value)
         tail = job.state.read("tail", batch_id)
         if tail is not None:
             rows = rows.unionByName(tail.select(key, order_by, value))
         emitted = job.state.read("count", batch_id)
         numbered = (running(rows, key, order_by, [Count("_rn")], initial=emitted)
-                    .withColumn("chunk", F.expr(f"(_rn - 1) div {int(size)}").cast("long"))
-                    .persist(StorageLevel.MEMORY_AND_DISK))
+                    .withColumn("chunk", F.expr(f"(_rn - 1) div {int(size)}").cast("long")))
+        # A group has at most ``size`` rows, so they are gathered once for all three outputs.
+        grouped = (numbered.groupBy(key, "chunk").agg(F.collect_list(F.struct(order_by, value)).alias("_rows"))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+        full = F.size("_rows") == size
         try:
-            sizes = numbered.groupBy(key, "chunk").agg(F.count("*").alias("_n"))
-            complete = sizes.filter(F.col("_n") == size).select(key, "chunk")
-            done = numbered.join(complete, [key, "chunk"], "left_semi")
-            write_batch(finish(done), job.output(out), batch_id)
-            open_rows = numbered.join(complete, [key, "chunk"], "left_anti")
-            job.state.write("tail", batch_id, open_rows.select(key, order_by, value))
-            new_count = complete.groupBy(key).agg(
+            write_batch(finish(grouped.where(full).select(key, "chunk", F.inline("_rows"))), job.output(out), batch_id)
+            job.state.write("tail", batch_id, grouped.where(~full).select(key, F.inline("_rows")))
+            new_count = grouped.where(full).groupBy(key).agg(
                 ((F.max("chunk") + 1) * size).cast("long").alias("_rn"))
             if emitted is not None:
                 new_count = (emitted.unionByName(new_count)
                              .groupBy(key).agg(F.max("_rn").alias("_rn")))
             job.state.write("count", batch_id, new_count)
         finally:
-            numbered.unpersist()
+            grouped.unpersist()
+            if prepare:
+                batch.unpersist()
 
     return process

@@ -151,3 +151,14 @@ def test_failure_between_output_and_state_neither_loses_nor_repeats(spark, scrat
     assert committed_versions(spark, f"{scratch}/job/state/acc") == [0]
     batch = P.rolling(spark.createDataFrame(data, SALES).filter("month is not null and profit is not null"), "rolling_sum")
     assert rows(read_batches(spark, run().output("rows"), batch.schema)) == rows(batch)
+
+
+def test_chunks_count_a_copy_once_without_a_store_of_every_row(spark, scratch):
+    import os
+    lines = [(i, f"{i % 2},{i}") for i in range(60)]
+    parts = [lines[:25], lines[25:45] + lines[3:6], lines[45:] + lines[:1] + lines[44:]]  # made-up redeliveries, near and far
+    for part in parts:
+        land(spark, f"{scratch}/keyed_lines.parquet", part, "seq long, line string", 1)
+        got = ST.chunk_sum_job(spark, scratch, f"{scratch}/job")
+    assert rows(got) == [(k, c, sum(range(k + 20 * c, k + 20 * c + 20, 2))) for k in range(2) for c in range(3)]
+    assert not os.path.exists(f"{scratch}/job/checkpoint/state")
