@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.streaming.batches import BatchJob, read_batches, write_batch
 
-STRETCH = 1 << 20  # order positions that one task follows row by row
+STRETCH = 1 << 18  # rows that one task follows one by one
 CHANGE = "seq bigint, key string, leader string, leader_total bigint, previous_leader string"
 
 
@@ -50,28 +50,33 @@ def _changes(started: pa.Table, rows: pa.Table) -> pa.Table:
 def leader_process(width: int = STRETCH):
     """A micro-batch step for rows of ``seq, key, item, value``.
 
-    Totals can fall, so the leader must be followed row by row. A busy key is cut
-    into stretches of ``width`` positions; each starts from the totals of all items
-    before it, sums that are added up beforehand, and stretches run in parallel. The
+    Totals can fall, so the leader must be followed row by row. A micro-batch is
+    cut into stretches of about ``width`` rows, which run in parallel. Each
+    starts from the earlier totals, added up beforehand, of the items with
+    rows in it, and of the best other item: the rest cannot lead there. The
     state has one row per key and item.
     """
     def process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
-        rows = batch.withColumn("stretch", F.expr(f"seq div {int(width)}"))
-        first, last = rows.agg(F.min("stretch"), F.max("stretch")).first()
-        if first is None:
+        parts = -(-batch.count() // width)
+        if not parts:
             return
+        cuts = batch.agg(F.percentile_approx("seq", [i / parts for i in range(1, parts)], 10_000)).first()[0] if parts > 1 else []
+        rows = batch.withColumn("stretch", sum(((F.col("seq") > cut).cast("int") for cut in cuts), F.lit(0)))
         sums = rows.groupBy("key", "item", "stretch").agg(F.sum("value").alias("total"))
         before = job.state.read("totals", batch_id)
         if before is not None:
-            sums = sums.unionByName(before.withColumn("stretch", F.lit(first - 1)))
+            sums = sums.unionByName(before.withColumn("stretch", F.lit(-1)))
         sums = sums.persist(StorageLevel.MEMORY_AND_DISK)
         each = Window.partitionBy("key", "item").orderBy("stretch")
-        # A total holds from the stretch after its last sale to that of the item's next one.
-        until = F.coalesce(F.lead("stretch").over(each), F.lit(last))
-        known = sums.select("key", "item", F.sum("total").over(each).alias("total"), F.col("stretch").alias("since"), until.alias("until"))
-        known = known.where("since < until").select(
-            "key", "item", "total", F.explode(F.sequence(F.col("since") + 1, F.col("until"))).alias("stretch"))
-        found = known.groupBy("key", "stretch").cogroup(rows.groupBy("key", "stretch")).applyInArrow(_changes, CHANGE)
+        known = sums.select("key", "item", F.sum("total").over(each).alias("total"), F.col("stretch").alias("since"),
+                            F.lead("stretch").over(each).alias("next"))
+        busy = known.where("next is not null").select("key", "next", "item", "total")
+        idle = known.withColumn("until", F.coalesce("next", F.lit(parts)) - 1).where("since < until").select(
+            "key", "item", "total", F.explode(F.sequence(F.col("since") + 1, F.col("until"))).alias("next"))
+        best = idle.groupBy("key", "next").agg(F.min(F.struct((-F.col("total")).alias("less"), "item")).alias("best")).select(
+            "key", "next", "best.item", (-F.col("best.less")).alias("total"))
+        started = busy.unionByName(best).withColumnRenamed("next", "stretch")
+        found = started.groupBy("key", "stretch").cogroup(rows.groupBy("key", "stretch")).applyInArrow(_changes, CHANGE)
         write_batch(found, job.output("changes"), batch_id)
         job.state.write("totals", batch_id, sums.groupBy("key", "item").agg(F.sum("total").alias("total")))
         sums.unpersist()

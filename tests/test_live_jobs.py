@@ -131,3 +131,12 @@ def test_batches_close_when_full_or_after_silence(spark, scratch, files):
     landing.land([(1000, 9, 1, now + dt.timedelta(hours=2))])
     served = timed_batches(spark, landing.stream(), folder=f"{scratch}/job", end=False).collect()
     assert sorted(map(tuple, served)) == sorted(expected)
+
+
+def test_leaders_with_far_gaps_between_positions(spark, scratch):
+    sales = [(0, "m", "a", 5), (1, "m", "b", 3), (1 << 50, "m", "b", 4), ((1 << 50) + 1, "m", "b", -9), (1 << 60, "m", "c", 5)]
+    spark.createDataFrame(sales, "seq long, key string, item string, value long").write.parquet(f"{scratch}/sales")
+    stream = spark.readStream.schema("seq long, key string, item string, value long").parquet(f"{scratch}/sales")
+    found = leader_changes(spark, stream, f"{scratch}/job", width=2)
+    assert sorted(map(tuple, found.collect())) == [
+        (0, "m", "a", 5, None), (1 << 50, "m", "b", 7, "a"), ((1 << 50) + 1, "m", "a", 5, "b")]
