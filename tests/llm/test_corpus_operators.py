@@ -137,6 +137,19 @@ def test_neighbours_against_all_pairs(spark):
     assert neighbours.nearest(df.limit(0), df).count() == 0
 
 
+def test_neighbour_queries_are_spread_over_tasks(spark, monkeypatch):
+    search, sent = neighbours._search, []
+    monkeypatch.setattr(neighbours, "_search", lambda filed, queries, k: sent.append(queries) or search(filed, queries, k))
+    x = np.random.default_rng(2).normal(size=(600, 4))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    best = {r.query_id: r.vec_id for r in neighbours.nearest(df, df, k=1, tables=1, probes=8).collect()}
+    assert sent[0].rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, -2)
+    assert best == dict(enumerate(cosines.argmax(1).tolist()))
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style><script>var a = "<p>no</p>";</script></head><body class="has-sidebar">
 <header><h1>Site</h1></header><nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice">We use cookies.</div>
 %s<div id="comments"><p>First! What a long comment this is, longer than you would think.</div>
