@@ -162,3 +162,14 @@ def test_chunks_count_a_copy_once_without_a_store_of_every_row(spark, scratch):
         got = ST.chunk_sum_job(spark, scratch, f"{scratch}/job")
     assert rows(got) == [(k, c, sum(range(k + 20 * c, k + 20 * c + 20, 2))) for k in range(2) for c in range(3)]
     assert not os.path.exists(f"{scratch}/job/checkpoint/state")
+
+
+def test_upsert_replaces_changed_rows_without_a_join(spark, scratch, monkeypatch):
+    job, step, plans = BatchJob(spark, "t", f"{scratch}/job"), ST.upsert_process("totals", ["day"]), []
+    write = job.state.write
+    monkeypatch.setattr(job.state, "write", lambda name, batch_id, df: (
+        plans.append(df._jdf.queryExecution().toString()), write(name, batch_id, df)))
+    step(spark.createDataFrame([(1, 5.0), (2, 6.0)], "day int, n double"), 0, job)
+    step(spark.createDataFrame([(2, 7.0), (3, None)], "day int, n double"), 1, job)
+    assert rows(job.state.latest("totals")) == [(1, 5.0), (2, 7.0), (3, None)]
+    assert not any("Join" in plan for plan in plans)
