@@ -14,10 +14,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.rolling import Agg, Count, running
+from rivulet.operators.rolling import DEFAULT_BUCKET_WIDTH, Agg, running
 from rivulet.streaming.batches import BatchJob, committed_versions, write_batch
 
 
@@ -79,7 +79,7 @@ def with_arrival_id(df: DataFrame, col: str = "_arrival") -> DataFrame:
 
 def new_deliveries(batch: DataFrame, batch_id: int, job: BatchJob, order_by: str,
                    prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The prepared rows of a micro-batch whose ``order_by`` value has not passed before, each once.
+    """The prepared rows of a micro-batch whose ``order_by`` value has not come in an earlier one.
 
     The values of every micro-batch are kept in a file set of their own, which is
     never written again. Its statistics tell which of them can hold a value
@@ -89,7 +89,7 @@ def new_deliveries(batch: DataFrame, batch_id: int, job: BatchJob, order_by: str
     spark, folder = batch.sparkSession, f"{job.state.folder}/passed"
     earlier = [f"{folder}/batch_id={v}" for v in committed_versions(spark, folder) if v < batch_id]
     write_batch(batch.select(order_by), folder, batch_id)
-    rows = prepare(batch).dropDuplicates([order_by])
+    rows = prepare(batch)
     if not earlier:
         return rows
     own = spark.read.parquet(f"{folder}/batch_id={batch_id}")
@@ -109,34 +109,43 @@ def chunk_process(key: str, order_by: str, value: str, size: int,
     (at most ``size - 1`` per key). A micro-batch numbers its rows after the
     carried ones, emits the chunks it completes and carries the new tails.
     Given ``prepare``, which parses the rows, redelivered ones are dropped.
+
+    Rows are shuffled once, by key and range of the order, and numbered there.
+    Copies of a delivery meet in the same place, next to each other.
     """
 
     def process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
-        if prepare:
-            batch = new_deliveries(batch, batch_id, job, order_by, prepare).persist(StorageLevel.MEMORY_AND_DISK)
-        rows = batch.select(key, order_by, value)
-        tail = job.state.read("tail", batch_id)
+        rows = new_deliveries(batch, batch_id, job, order_by, prepare) if prepare else batch
+        rows = rows.select(key, order_by, value)
+        tail, emitted = job.state.read("tail", batch_id), job.state.read("count", batch_id)
         if tail is not None:
             rows = rows.unionByName(tail.select(key, order_by, value))
-        emitted = job.state.read("count", batch_id)
-        numbered = (running(rows, key, order_by, [Count("_rn")], initial=emitted)
-                    .withColumn("chunk", F.expr(f"(_rn - 1) div {int(size)}").cast("long")))
-        # A group has at most ``size`` rows, so they are gathered once for all three outputs.
-        grouped = (numbered.groupBy(key, "chunk").agg(F.collect_list(F.struct(order_by, value)).alias("_rows"))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-        full = F.size("_rows") == size
+        # Structs with null fields compare equal in joins, so a null key is a key like any other.
+        group = F.struct(key).alias("_key")
+        rows = rows.select(group, F.expr(f"`{order_by}` div {DEFAULT_BUCKET_WIDTH}").alias("_range"), order_by, value)
+        in_range = Window.partitionBy("_key", "_range").orderBy(order_by)
+        if prepare:
+            rows = (rows.select("*", F.dense_rank().over(in_range).alias("_n"), F.lag(order_by).over(in_range).alias("_last"))
+                    .where(F.col("_last").isNull() | (F.col("_last") != F.col(order_by))).drop("_last"))
+        else:
+            rows = rows.withColumn("_n", F.row_number().over(in_range))
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        counts = rows.groupBy("_key", "_range").agg(F.max("_n").cast("long").alias("_rn"))
+        if emitted is not None:
+            counts = counts.unionByName(emitted.select(group, F.lit(-1 << 63).alias("_range"), "_rn"))
+        of_key = Window.partitionBy("_key").orderBy("_range")
+        earlier = F.sum("_rn").over(of_key.rowsBetween(Window.unboundedPreceding, -1))
+        total = F.sum("_rn").over(of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        ranges = counts.select("_key", "_range", F.coalesce(earlier, F.lit(0)).alias("_earlier"), total.alias("_total"))
+        chunked = rows.join(ranges, ["_key", "_range"]).select(
+            f"_key.{key}", order_by, value, F.expr(f"(_earlier + _n - 1) div {int(size)}").alias("chunk"), "_total")
+        full = F.col("chunk") < F.expr(f"_total div {int(size)}")
         try:
-            write_batch(finish(grouped.where(full).select(key, "chunk", F.inline("_rows"))), job.output(out), batch_id)
-            job.state.write("tail", batch_id, grouped.where(~full).select(key, F.inline("_rows")))
-            new_count = grouped.where(full).groupBy(key).agg(
-                ((F.max("chunk") + 1) * size).cast("long").alias("_rn"))
-            if emitted is not None:
-                new_count = (emitted.unionByName(new_count)
-                             .groupBy(key).agg(F.max("_rn").alias("_rn")))
-            job.state.write("count", batch_id, new_count)
+            write_batch(finish(chunked.where(full).drop("_total")), job.output(out), batch_id)
+            job.state.write("tail", batch_id, chunked.where(~full).select(key, order_by, value))
+            done = counts.groupBy("_key").agg(F.expr(f"sum(_rn) div {int(size)} * {int(size)}").alias("_rn"))
+            job.state.write("count", batch_id, done.where("_rn > 0").select(f"_key.{key}", "_rn"))
         finally:
-            grouped.unpersist()
-            if prepare:
-                batch.unpersist()
+            rows.unpersist()
 
     return process
