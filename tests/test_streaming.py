@@ -2,11 +2,14 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from conftest import rows
 from rivulet.operators import chunks as C
+from rivulet.plans import keyed as KL
 from rivulet.plans import profit as P
 from rivulet.plans import streams as ST
+from rivulet.sources import tables
 from rivulet.streaming.batches import BatchJob, BatchState, committed_versions, read_batches
 from rivulet.streaming.keyed import chunk_process, running_process
 
@@ -62,6 +65,20 @@ def test_chunk_stream_survives_restarts(spark, scratch):
     assert rows(got) == rows(expect) and len(rows(got)) == 9
 
 
+def test_number_of_chunk_batches_does_not_grow_with_the_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 20)
+    monkeypatch.setattr(tables, "FILES_PER_BATCH", 1)
+    # Made up: every seventh line comes three times, one copy much later, and one line in eleven is no pair.
+    lines = [(i, None, f"{i % 3},{i}" if i % 11 else "x") for i in range(300)]
+    lines += [line for line in lines[::7] for _ in range(2)]
+    (spark.createDataFrame(lines, tables.SCHEMAS["keyed_lines"]).withColumn("received_at", F.timestamp_seconds("seq"))
+     .write.parquet(f"{scratch}/keyed_lines.parquet"))
+    job = ST._chunk_stream(spark, scratch, "t", ST._chunk_list_finish)
+    assert len(committed_versions(spark, job.output("chunks"))) <= ST.STATE_BATCHES
+    expect = KL.chunk_list(spark, scratch)
+    assert rows(read_batches(spark, job.output("chunks"), expect.schema)) == rows(expect) and expect.count() == 27
+
+
 def test_rerun_batch_overwrites_its_output(spark, scratch):
     from rivulet.streaming.batches import write_batch
     df = spark.range(3)
