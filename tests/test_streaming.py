@@ -109,6 +109,23 @@ def test_landing_lines_numbered_across_restarts_and_splits(spark, scratch):
     assert lines[("b.txt", 2)] == "" and lines[("b.txt", 3)] == "y"
 
 
+def test_listing_tasks_do_not_grow_with_the_folders(spark, scratch):
+    import os
+    folders = 60
+    for i in range(folders):
+        os.makedirs(f"{scratch}/land/source=s{i}")
+        with open(f"{scratch}/land/source=s{i}/a.txt", "w") as fh:
+            fh.write(f"x{i}\ny\n")
+    before = spark.conf.get(ST.LISTING_TASKS)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    got = ST.stream_lines_to_end(spark, f"{scratch}/land", f"{scratch}/job", "source string")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages if s) < folders
+    assert got.count() == 2 * folders and spark.conf.get(ST.LISTING_TASKS) == before
+
+
 def test_old_state_versions_of_this_run_are_pruned(spark, scratch):
     st = BatchState(spark, f"{scratch}/state")
     for b in range(5):
