@@ -103,14 +103,14 @@ def with_key_value(df: DataFrame, line: str = "line") -> DataFrame:
 def valid_key_values(df: DataFrame, line: str = "line") -> DataFrame:
     """Rows whose line parses, with ``key`` and ``value`` added.
 
-    Invalid rows are dropped by an ``inline`` of a one-element array rather
-    than a filter, which the optimizer would otherwise push below the staged
-    parse and evaluate twice.
+    Invalid rows are dropped by an ``inline`` of a one-element array, null
+    for them, rather than a filter, which the optimizer would otherwise push
+    below the staged parse and evaluate twice.
     """
     parsed = with_key_value(df, line)
     others = [c for c in parsed.columns if c not in ("key", "value")]
-    packed = F.when(F.col("key").isNotNull(), F.struct(*others, "key", "value"))
-    return parsed.select(F.inline(F.array_compact(F.array(packed))))
+    packed = F.when(F.col("key").isNotNull(), F.array(F.struct(*others, "key", "value")))
+    return parsed.select(F.inline(packed))
 
 
 def delimited_fields(line: str | Column, fields: list[tuple[str, int, str]],

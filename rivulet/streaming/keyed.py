@@ -111,7 +111,8 @@ def chunk_process(key: str, order_by: str, value: str, size: int,
     Given ``prepare``, which parses the rows, redelivered ones are dropped.
 
     Rows are shuffled once, by key and range of the order, and numbered there.
-    Copies of a delivery meet in the same place, next to each other.
+    Copies of a delivery meet in the same place, next to each other. What
+    each range begins with is worked out once for all that is written.
     """
 
     def process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
@@ -137,15 +138,17 @@ def chunk_process(key: str, order_by: str, value: str, size: int,
         earlier = F.sum("_rn").over(of_key.rowsBetween(Window.unboundedPreceding, -1))
         total = F.sum("_rn").over(of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         ranges = counts.select("_key", "_range", F.coalesce(earlier, F.lit(0)).alias("_earlier"), total.alias("_total"))
+        ranges = ranges.persist(StorageLevel.MEMORY_AND_DISK)
         chunked = rows.join(ranges, ["_key", "_range"]).select(
             f"_key.{key}", order_by, value, F.expr(f"(_earlier + _n - 1) div {int(size)}").alias("chunk"), "_total")
         full = F.col("chunk") < F.expr(f"_total div {int(size)}")
         try:
             write_batch(finish(chunked.where(full).drop("_total")), job.output(out), batch_id)
             job.state.write("tail", batch_id, chunked.where(~full).select(key, order_by, value))
-            done = counts.groupBy("_key").agg(F.expr(f"sum(_rn) div {int(size)} * {int(size)}").alias("_rn"))
+            done = ranges.groupBy("_key").agg(F.expr(f"max(_total) div {int(size)} * {int(size)}").alias("_rn"))
             job.state.write("count", batch_id, done.where("_rn > 0").select(f"_key.{key}", "_rn"))
         finally:
+            ranges.unpersist()
             rows.unpersist()
 
     return process

@@ -65,6 +65,20 @@ def test_chunk_stream_survives_restarts(spark, scratch):
     assert rows(got) == rows(expect) and len(rows(got)) == 9
 
 
+def test_chunk_step_works_out_its_ranges_once(spark, scratch, monkeypatch):
+    job, inputs = BatchJob(spark, "t", f"{scratch}/job"), []
+    step = chunk_process("key", "seq", "value", 10, ST._chunk_sum_finish)
+    write = job.state.write
+    monkeypatch.setattr(job.state, "write", lambda name, batch_id, df: (
+        inputs.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size()), write(name, batch_id, df)))
+    data = [(i, i % 3 or None, i) for i in range(95)]
+    for k in range(2):
+        step(spark.createDataFrame(data[k * 50:k * 50 + 50], "seq long, key long, value long"), k, job)
+    assert inputs == [2, 1, 2, 1]  # open chunks: the rows and their ranges; counts: the ranges
+    expect = C.chunk_sum(spark.createDataFrame(data, "seq long, key long, value long"), "key", "seq", "value")
+    assert rows(read_batches(spark, job.output("chunks"), ST.CHUNK_SUM_SCHEMA)) == rows(expect)
+
+
 def test_number_of_chunk_batches_does_not_grow_with_the_table(spark, scratch, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_FILE", 20)
     monkeypatch.setattr(tables, "FILES_PER_BATCH", 1)
