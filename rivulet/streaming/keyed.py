@@ -77,9 +77,8 @@ def with_arrival_id(df: DataFrame, col: str = "_arrival") -> DataFrame:
     return df.withColumn(col, F.monotonically_increasing_id())
 
 
-def new_deliveries(batch: DataFrame, batch_id: int, job: BatchJob, order_by: str,
-                   prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The prepared rows of a micro-batch whose ``order_by`` value has not come in an earlier one.
+def passed_before(batch: DataFrame, batch_id: int, job: BatchJob, order_by: str) -> DataFrame | None:
+    """The ``order_by`` values of earlier micro-batches that may come again in this one; ``None`` if there are none.
 
     The values of every micro-batch are kept in a file set of their own, which is
     never written again. Its statistics tell which of them can hold a value
@@ -89,13 +88,40 @@ def new_deliveries(batch: DataFrame, batch_id: int, job: BatchJob, order_by: str
     spark, folder = batch.sparkSession, f"{job.state.folder}/passed"
     earlier = [f"{folder}/batch_id={v}" for v in committed_versions(spark, folder) if v < batch_id]
     write_batch(batch.select(order_by), folder, batch_id)
-    rows = prepare(batch)
     if not earlier:
-        return rows
+        return None
     own = spark.read.parquet(f"{folder}/batch_id={batch_id}")
     lo, hi = own.agg(F.min(order_by), F.max(order_by)).first()
-    passed = spark.read.schema(own.schema).parquet(*earlier).where(F.col(order_by).between(lo, hi))
-    return rows if passed.isEmpty() else rows.join(passed, order_by, "left_anti")
+    value = F.col(order_by)
+    passed = spark.read.schema(own.schema).parquet(*earlier).where(value.between(lo, hi) | value.isNull())
+    return None if passed.isEmpty() else passed
+
+
+def new_deliveries(batch: DataFrame, batch_id: int, job: BatchJob, order_by: str,
+                   prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The prepared rows of a micro-batch whose ``order_by`` value has not come in an earlier one."""
+    passed = passed_before(batch, batch_id, job, order_by)
+    rows = prepare(batch)
+    return rows if passed is None else rows.join(passed, order_by, "left_anti")
+
+
+def once_process(order_by: str, out: str) -> Callable[[DataFrame, int, BatchJob], None]:
+    """A micro-batch step that writes each delivery once, known by its ``order_by`` value; a null is a value like any other."""
+
+    def process(batch: DataFrame, batch_id: int, job: BatchJob) -> None:
+        passed = passed_before(batch, batch_id, job, order_by)
+        if passed is None:
+            fresh = batch.dropDuplicates([order_by])
+        else:
+            # Grouped, not joined: rows are shuffled once, and a delivery repeated many times is combined before that.
+            both = batch.withColumn("_passed", F.lit(False)).unionByName(
+                passed.withColumn("_passed", F.lit(True)), allowMissingColumns=True)
+            fresh = (both.groupBy(order_by)
+                     .agg(F.bool_or("_passed").alias("_passed"), *(F.first(c).alias(c) for c in batch.columns if c != order_by))
+                     .where(~F.col("_passed")).select(*batch.columns))
+        write_batch(fresh, job.output(out), batch_id)
+
+    return process
 
 
 def chunk_process(key: str, order_by: str, value: str, size: int,

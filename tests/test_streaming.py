@@ -1,5 +1,7 @@
 """Streams equal batches whatever the micro-batch boundaries, also across restarts."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -202,7 +204,6 @@ def test_failure_between_output_and_state_neither_loses_nor_repeats(spark, scrat
 
 
 def test_chunks_count_a_copy_once_without_a_store_of_every_row(spark, scratch):
-    import os
     lines = [(i, f"{i % 2},{i}") for i in range(60)]
     parts = [lines[:25], lines[25:45] + lines[3:6], lines[45:] + lines[:1] + lines[44:]]  # made-up redeliveries, near and far
     for part in parts:
@@ -212,6 +213,23 @@ def test_chunks_count_a_copy_once_without_a_store_of_every_row(spark, scratch):
     assert not os.path.exists(f"{scratch}/job/checkpoint/state")
 
 
+def test_deliveries_pass_once_without_a_store_of_every_row(spark, scratch, monkeypatch):
+    lines = [(n, f"line {n}" if n else None) for n in (None, *range(30))]
+    # Made-up copies in the same file, in the next one and much later, also of the delivery without a number.
+    parts = [lines[:12] + lines[:3], lines[10:20], [], lines[20:] + lines[:1] + lines[4:5] * 50]
+    def read(*_):
+        return (spark.readStream.schema("seq long, line string").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src")
+                .withColumn("received_at", F.timestamp_seconds("seq")).select("seq", "received_at", "line"))
+    monkeypatch.setattr(ST, "keyed_stream", read)
+    monkeypatch.setattr(ST, "BatchJob", lambda spark, name: BatchJob(spark, name, f"{scratch}/job"))
+    for part in parts:  # stopped and started again after each
+        land(spark, f"{scratch}/src", part, "seq long, line string", 1)
+        got = ST.stream_dedup_lines(spark, scratch)
+    assert rows(got.select("seq", "line")) == rows(spark.createDataFrame(lines, "seq long, line string"))
+    assert rows(ST.stream_dedup_lines(spark, scratch)) == rows(got)
+    assert not os.path.exists(f"{scratch}/job/checkpoint/state")
+
+
 def test_upsert_replaces_changed_rows_without_a_join(spark, scratch, monkeypatch):
     job, step, plans = BatchJob(spark, "t", f"{scratch}/job"), ST.upsert_process("totals", ["day"]), []
     write = job.state.write
