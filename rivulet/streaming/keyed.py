@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.rolling import DEFAULT_BUCKET_WIDTH, Agg, running
@@ -87,13 +87,13 @@ def passed_before(batch: DataFrame, batch_id: int, job: BatchJob, order_by: str)
     """
     spark, folder = batch.sparkSession, f"{job.state.folder}/passed"
     earlier = [f"{folder}/batch_id={v}" for v in committed_versions(spark, folder) if v < batch_id]
-    write_batch(batch.select(order_by), folder, batch_id)
+    own, value, ends = batch.select(order_by), F.col(order_by), Observation()
+    # The least and greatest value are noted while the values are written, which saves reading them again.
+    write_batch(own.observe(ends, F.min(value).alias("lo"), F.max(value).alias("hi")), folder, batch_id)
     if not earlier:
         return None
-    own = spark.read.parquet(f"{folder}/batch_id={batch_id}")
-    lo, hi = own.agg(F.min(order_by), F.max(order_by)).first()
-    value = F.col(order_by)
-    passed = spark.read.schema(own.schema).parquet(*earlier).where(value.between(lo, hi) | value.isNull())
+    passed = (spark.read.schema(own.schema).parquet(*earlier)
+              .where(value.between(ends.get["lo"], ends.get["hi"]) | value.isNull()))
     return None if passed.isEmpty() else passed
 
 

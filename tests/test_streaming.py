@@ -12,6 +12,7 @@ from rivulet.plans import keyed as KL
 from rivulet.plans import profit as P
 from rivulet.plans import streams as ST
 from rivulet.sources import tables
+from rivulet.streaming import keyed
 from rivulet.streaming.batches import BatchJob, BatchState, committed_versions, read_batches
 from rivulet.streaming.keyed import chunk_process, running_process
 
@@ -213,6 +214,17 @@ def test_chunks_count_a_copy_once_without_a_store_of_every_row(spark, scratch):
     assert not os.path.exists(f"{scratch}/job/checkpoint/state")
 
 
+def test_values_of_a_micro_batch_are_not_read_back(spark, scratch, monkeypatch):
+    job, write = BatchJob(spark, "t", f"{scratch}/job"), keyed.write_batch
+    monkeypatch.setattr(keyed, "write_batch", lambda df, folder, n: write(df, f"{scratch}/elsewhere" if n else folder, n))
+    def passed(n, values):
+        found = keyed.passed_before(spark.createDataFrame([(v,) for v in values], "seq long"), n, job, "seq")
+        return None if found is None else rows(found)
+    assert passed(0, [1, 5, None, 9]) is None
+    assert passed(1, [4, 6]) == [(5,), (None,)]
+    assert passed(2, []) == [(None,)]
+
+
 def test_deliveries_pass_once_without_a_store_of_every_row(spark, scratch, monkeypatch):
     lines = [(n, f"line {n}" if n else None) for n in (None, *range(30))]
     # Made-up copies in the same file, in the next one and much later, also of the delivery without a number.
